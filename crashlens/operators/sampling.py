@@ -37,7 +37,8 @@ def train_test_split(
 ) -> DataFrame:
     """Label every row 'train' or 'test' by its key draw; the sets are disjoint and exhaustive."""
     w_train, w_test = (float(w) for w in weights)
-    threshold = w_train / (w_train + w_test)
+    total = w_train + w_test
+    threshold = w_train if abs(total - 1.0) < 1e-12 else w_train / total
     v = keyed_uniform(key, SPLIT_PURPOSE, seed)
     return df.withColumn(split_col, F.when(v < F.lit(threshold), "train").otherwise("test"))
 
