@@ -11,8 +11,6 @@ as its column's type.  Bad lines go to a quarantine table with their file name a
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,46 +36,79 @@ class ParsedLines:
     bad: DataFrame
 
 
+# One code per field: s string, i int, d double, b boolean, t timestamp; upper case marks the
+# fields a good line must have (ID, Start_Time, and Severity, which must also be 1 to 4).
+_REQUIRED = {"ID": "S", "Start_Time": "T", "Severity": "V"}
+
+
+def _code(name: str, dtype: T.DataType) -> str:
+    if name in _REQUIRED:
+        return _REQUIRED[name]
+    if isinstance(dtype, T.IntegerType):
+        return "i"
+    if isinstance(dtype, T.DoubleType):
+        return "d"
+    if isinstance(dtype, T.BooleanType):
+        return "b"
+    if isinstance(dtype, T.TimestampNTZType):
+        return "t"
+    return "s"
+
+
+_FIELD_CHECK = (
+    "forall(zip_with(_f, array(" + ", ".join(f"'{_code(n, t)}'" for n, t in RAW_FIELDS) + "), (x, c) -> "
+    "CASE WHEN x IS NULL THEN c IN ('s', 'i', 'd', 'b', 't') "
+    f"WHEN c IN ('i', 'V') THEN x RLIKE '{_INT}' AND try_cast(x AS INT) IS NOT NULL "
+    "AND (c = 'i' OR try_cast(x AS INT) BETWEEN 1 AND 4) "
+    f"WHEN c = 'd' THEN x RLIKE '{_DOUBLE}' AND try_cast(x AS DOUBLE) IS NOT NULL "
+    f"WHEN c = 'b' THEN x RLIKE '{_BOOL}' "
+    f"WHEN c IN ('t', 'T') THEN x RLIKE '{_TIMESTAMP}' AND try_cast(x AS TIMESTAMP_NTZ) IS NOT NULL "
+    "ELSE true END), ok -> ok)"
+)
+
+
 def parse_report_lines(lines: DataFrame) -> ParsedLines:
-    """Split (file_name, line_no, line) rows into typed reports and quarantined lines."""
+    """Split (file_name, line_no, line) rows into typed reports and quarantined lines.
+
+    The work is three narrow projections: split the text into raw fields, unquote them as one
+    array, then test and cast each field.  All field checks are one array predicate, which
+    keeps the plan small: the field array is referenced once by the check, so the split runs
+    only a few times per line however many fields there are.
+    """
     text = F.regexp_replace(
-        F.when(F.startswith(F.col("line"), F.lit("﻿")), F.expr("substring(line, 2)")).otherwise(F.col("line")),
+        F.when(F.startswith(F.col("line"), F.lit("\ufeff")), F.expr("substring(line, 2)")).otherwise(F.col("line")),
         "\r$", "")
     staged = lines.withColumn("_text", text).where(
         (F.col("_text") != "") & (F.col("_text") != F.lit(HEADER)))
-    prefixed = F.concat(F.lit(","), F.col("_text"))
-    with_fields = staged.withColumn("_whole", F.regexp_extract_all(prefixed, F.lit(_FIELD), 0)).withColumn(
-        "_raw", F.regexp_extract_all(prefixed, F.lit(_FIELD), 1))
-    well_formed = (F.array_join("_whole", "") == prefixed) & (F.size("_raw") == len(RAW_FIELDS))
-
-    def field(i: int) -> Column:
-        raw = F.get(F.col("_raw"), i)
-        quoted = raw.startswith('"')
-        body = F.regexp_replace(F.substring(raw, 2, 1 << 30), '"$', "")
-        return F.when(quoted, F.regexp_replace(body, '""', '"')).when(raw != "", raw)
-
-    fields = with_fields.select("file_name", "line_no", "line", well_formed.alias("_ok_shape"),
-                                *[field(i).alias(f"_f{i}") for i in range(len(RAW_FIELDS))])
-    typed_cols, checks = [], []
+    split = staged.select(
+        "file_name", "line_no", "line",
+        F.concat(F.lit(","), F.col("_text")).alias("_prefixed"),
+    ).withColumn("_whole", F.regexp_extract_all(F.col("_prefixed"), F.lit(_FIELD), 0))
+    unquoted = split.select(
+        "file_name", "line_no", "line",
+        ((F.array_join("_whole", "") == F.col("_prefixed")) & (F.size("_whole") == len(RAW_FIELDS))).alias("_shape"),
+        F.expr(
+            "transform(_whole, x -> CASE WHEN substring(x, 2, 1) = '\"' "
+            "THEN replace(substring(x, 3, length(x) - 3), '\"\"', '\"') "
+            "WHEN length(x) > 1 THEN substring(x, 2) END)"
+        ).alias("_f"),
+    )
+    typed_cols = []
     for i, (name, dtype) in enumerate(RAW_FIELDS):
-        f = F.col(f"_f{i}")
+        el = f"get(_f, {i})"
         if isinstance(dtype, T.IntegerType):
-            ok, value = f.rlike(_INT), F.expr(f"try_cast(_f{i} AS INT)")
+            typed_cols.append(F.expr(f"try_cast({el} AS INT)").alias(name))
         elif isinstance(dtype, T.DoubleType):
-            ok, value = f.rlike(_DOUBLE), F.expr(f"try_cast(_f{i} AS DOUBLE)")
+            typed_cols.append(F.expr(f"try_cast({el} AS DOUBLE)").alias(name))
         elif isinstance(dtype, T.BooleanType):
-            ok, value = f.rlike(_BOOL), f == F.lit("True")
+            typed_cols.append(F.expr(f"{el} = 'True'").alias(name))
         elif isinstance(dtype, T.TimestampNTZType):
-            ok, value = f.rlike(_TIMESTAMP), F.expr(f"try_cast(_f{i} AS TIMESTAMP_NTZ)")
+            typed_cols.append(F.expr(f"try_cast({el} AS TIMESTAMP_NTZ)").alias(name))
         else:
-            ok, value = F.lit(True), f
-        typed_cols.append(F.when(f.isNotNull(), value).alias(name))
-        checks.append(f.isNull() | (ok & value.isNotNull()))
-    sev = F.col("_f2")
-    required = (F.col("_f0").isNotNull() & F.col("_f3").isNotNull()
-                & F.expr("try_cast(_f2 AS INT)").between(1, 4) & sev.isNotNull())
-    good_line = F.coalesce(F.col("_ok_shape") & required & reduce(lambda a, b: a & b, checks), F.lit(False))
-    marked = fields.select("file_name", "line_no", "line", good_line.alias("_good"), *typed_cols)
-    good = marked.where(F.col("_good")).select(*RAW_COLUMNS)
+            typed_cols.append(F.expr(el).alias(name))
+    checks = _FIELD_CHECK
+    good_line = F.coalesce(F.col("_shape") & F.expr(checks), F.lit(False))
+    marked = unquoted.withColumn("_good", good_line)
+    good = marked.where(F.col("_good")).select(*typed_cols)
     bad = marked.where(~F.col("_good")).select("file_name", "line_no", "line")
     return ParsedLines(good, bad)
