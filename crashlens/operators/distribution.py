@@ -23,14 +23,15 @@ def long_values(df: DataFrame, keys: list[str], measures: list[str],
     return longer.where(~is_missing(value_col, T.DoubleType()))
 
 
-def exact_quantiles(
-    values: DataFrame, groups: list[str], value_col: str, probs: dict[str, float]
-) -> DataFrame:
-    """Linear-interpolation quantiles at position p(n - 1) of each group's sorted values.
+def value_frequencies(values: DataFrame, groups: list[str], value_col: str) -> DataFrame:
+    """One row per distinct (groups..., value) with its count ``_cnt``, combined map-side."""
+    return values.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
 
-    Returns groups, n and one column per entry of ``probs``.
-    """
-    freq = values.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+
+def quantiles_from_frequencies(freq: DataFrame, groups: list[str], value_col: str,
+                               probs: dict[str, float]) -> DataFrame:
+    """Linear-interpolation quantiles at position p(n - 1) of each group's sorted values, from a
+    frequency table.  Returns groups, n and one column per entry of ``probs``."""
     w = Window.partitionBy(*groups).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     ranked = freq.withColumn("_end", F.sum("_cnt").over(w)).withColumn(
         "_start", F.col("_end") - F.col("_cnt")
@@ -51,18 +52,27 @@ def exact_quantiles(
     return out.select(*cols)
 
 
+def exact_quantiles(
+    values: DataFrame, groups: list[str], value_col: str, probs: dict[str, float]
+) -> DataFrame:
+    """Exact quantiles of each group's values (see ``quantiles_from_frequencies``)."""
+    return quantiles_from_frequencies(value_frequencies(values, groups, value_col), groups, value_col, probs)
+
+
 def box_stats(values: DataFrame, groups: list[str], value_col: str = "value", whis: float = 1.5) -> DataFrame:
     """Quartiles, fences at whis x IQR beyond the quartiles, and whiskers: the most extreme
-    observed values inside the fences, never ending inside the box."""
-    q = exact_quantiles(values, groups, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    observed values inside the fences, never ending inside the box.
+
+    Quartiles and whiskers both come from one frequency table of distinct values.
+    """
+    freq = value_frequencies(values, groups, value_col)
+    q = quantiles_from_frequencies(freq, groups, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fenced = q.withColumn("lower_fence", F.col("q1") - F.lit(whis) * iqr).withColumn(
         "upper_fence", F.col("q3") + F.lit(whis) * iqr
     )
-    # Whiskers only need the distinct values, not every row.
-    distinct_vals = values.select(*groups, value_col).distinct()
     reach = (
-        distinct_vals.join(fenced.select(*groups, "lower_fence", "upper_fence"), groups)
+        freq.join(fenced.select(*groups, "lower_fence", "upper_fence"), groups)
         .groupBy(*groups)
         .agg(
             F.min(F.when(F.col(value_col) >= F.col("lower_fence"), F.col(value_col))).alias("_wl"),

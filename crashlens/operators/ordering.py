@@ -32,10 +32,13 @@ DEFAULT_BUCKET_ROWS = 1 << 18
 
 
 def _range_count(df: DataFrame, num_ranges: int | None) -> int:
+    """Ranges for the numbering sort: as many as the input has partitions (so each range holds
+    about one input split's rows and grows with the data), and at least the shuffle width."""
     if num_ranges:
         return int(num_ranges)
     conf = df.sparkSession.conf
-    return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    width = int(conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, width, df.rdd.getNumPartitions())
 
 
 def with_global_position(

@@ -122,7 +122,6 @@ def top_zipcodes_top_states(spark: SparkSession, tables_dir: str, k: int = 3, n:
                             fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """The n most frequent zip codes in each of the k top states, both ranked on the sample."""
     sample = notebook_sample(spark, tables_dir, fraction, seed).select("State", "Zipcode")
-    sample = sample.persist()
     states = top_values(sample, "State", k).select("State", F.col("rank").alias("state_rank"))
     zips = top_values_per_group(sample.join(F.broadcast(states.select("State")), "State", "left_semi"),
                                 "State", "Zipcode", n, "zip_rank")

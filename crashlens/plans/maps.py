@@ -22,14 +22,14 @@ def _sample(spark, tables_dir, fraction, seed) -> DataFrame:
 def top_state_accident_points(spark: SparkSession, tables_dir: str, k: int = 3, fraction: float = 0.2,
                               seed: int = 42) -> DataFrame:
     """Points of the sampled accidents in the sample's k most frequent states."""
-    sample = _sample(spark, tables_dir, fraction, seed).persist()
+    sample = _sample(spark, tables_dir, fraction, seed)
     return geo_points(keep_top_groups(sample, "State", k))
 
 
 def other_state_accident_points(spark: SparkSession, tables_dir: str, k: int = 3, fraction: float = 0.2,
                                 seed: int = 42) -> DataFrame:
     """Points of the sampled accidents outside those states, including those with no state."""
-    sample = _sample(spark, tables_dir, fraction, seed).persist()
+    sample = _sample(spark, tables_dir, fraction, seed)
     return geo_points(exclude_top_groups(sample, "State", k))
 
 

@@ -72,16 +72,16 @@ def forest_severity_model(spark: SparkSession, tables_dir: str, fraction: float
     rows = prepare_model_rows(transformed_records(spark, tables_dir), fraction, seed)
     train = rows.train.persist()
     model = forest_pipeline(train.schema, seed).fit(train)
+    train.unpersist()
     scored = model.transform(rows.test).select(F.col(LABEL).cast("double").alias(LABEL), "prediction")
-    out = classification_metrics(scored)
-    return out
+    return classification_metrics(scored)
 
 
 def typed_feature_vectors(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = SEED) -> DataFrame:
     """The forest's feature vectors for its sampled rows, in long form: one row per non-zero
     slot, with the slot's name (one-hot strings, then flags, then numerics)."""
     rows = prepare_model_rows(transformed_records(spark, tables_dir), fraction, seed)
-    train = rows.train.persist()
+    train = rows.train
     features = Pipeline(stages=typed_feature_stages(train.schema, exclude={KEY, LABEL})).fit(train)
     both = features.transform(train.withColumn("split_set", F.lit("train"))).unionByName(
         features.transform(rows.test.withColumn("split_set", F.lit("test"))))
@@ -160,8 +160,8 @@ def pca_linear_severity_model(spark: SparkSession, tables_dir: str, k: int = 9,
     rows = regression_rows(spark, tables_dir, fraction, seed)
     train = rows.train.persist()
     model = pca_linear_pipeline(k).fit(train)
-    out = _test_errors(model, rows.test)
-    return out
+    train.unpersist()
+    return _test_errors(model, rows.test)
 
 
 # ----------------------------------------------------------------------------- feature tables
