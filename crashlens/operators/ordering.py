@@ -3,12 +3,14 @@
 ``Window.orderBy(...)`` with no partition key moves every row into one task.  Here rows are
 instead range-partitioned on the order key (plus a per-row tie breaker, so even a key held by a
 third of all rows is split across ranges), sorted within each range, and numbered by adding the
-sizes of the earlier ranges.  The numbered table is checkpointed, which fixes the sampled range
-boundaries and cuts the lineage, so every later use sees the same positions.
+sizes of the earlier ranges.  The range-sorted table is written once to the checkpoint folder,
+which fixes the sampled range boundaries and cuts the lineage, so every later use sees the same
+positions.
 
 Rows that are ``offset`` positions apart are then brought together with a window partitioned by
 fixed-size position buckets.  Each bucket also receives copies of the ``offset`` rows on either
-side of it (a halo), so the whole exchange is one shuffle of evenly sized groups.
+side of it (a halo, made in the same pass over the rows), so the whole exchange is one shuffle
+of evenly sized groups.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.session import checkpoint_root
+from crashlens.session import fresh_folder
 
 POSITION = "_pos"
 _TIE = "_tie"
@@ -49,9 +51,11 @@ def with_global_position(
 ) -> DataFrame:
     """Add ``pos_col`` = 1..n in ascending ``order_cols`` order (ties in arbitrary order).
 
-    The result is checkpointed to the session's checkpoint folder.
+    The range-sorted rows are written once as Parquet under the session's checkpoint folder
+    and read back, which fixes the sampled range boundaries, cuts the lineage and keeps later
+    reads columnar.  Only one row per range (its size) reaches the driver.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = (
         df.withColumn(_TIE, F.monotonically_increasing_id())
@@ -59,19 +63,23 @@ def with_global_position(
         .sortWithinPartitions(*keys, F.col(_TIE))
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
         .drop(_TIE)
-        .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy(F.shiftright(F.col(_ROW_ID), _ID_BITS).alias(_RANGE)).agg(
-        F.count(F.lit(1)).alias("_n")
+    folder = fresh_folder(spark, "positions")
+    ranged.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    sizes = sorted(
+        (r[0], r[1])
+        for r in stored.groupBy(F.shiftright(F.col(_ROW_ID), _ID_BITS)).agg(F.count(F.lit(1))).collect()
     )
+    before, offsets = 0, []
+    for rng, n in sizes:
+        offsets.append((rng, before))
+        before += n
     # One row per range: the number of rows in all earlier ranges.
-    offsets = sizes.select(
-        _RANGE,
-        (F.sum("_n").over(Window.orderBy(_RANGE)) - F.col("_n")).alias("_before"),
-    )
+    offsets_df = spark.createDataFrame(offsets, f"{_RANGE} bigint, _before bigint")
     return (
-        ranged.withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), _ID_BITS))
-        .join(F.broadcast(offsets), _RANGE)
+        stored.withColumn(_RANGE, F.shiftright(F.col(_ROW_ID), _ID_BITS))
+        .join(F.broadcast(offsets_df), _RANGE)
         .withColumn(
             pos_col,
             F.col("_before") + F.col(_ROW_ID).bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1),
@@ -97,25 +105,20 @@ def with_offset_neighbours(
     rank0 = F.col(pos_col) - 1
     bucket = F.floor(rank0 / F.lit(size))
     within = F.pmod(rank0, F.lit(size))
-    core = positioned.withColumn(_BUCKET, bucket).withColumn(_HALO, F.lit(False))
-    parts = [core]
+
+    def target(b, halo: bool) -> Column:
+        return F.struct(b.alias("b"), F.lit(halo).alias("h"))
+
+    targets = [target(bucket, False)]
     if later:
         # The first rows of a bucket are the later neighbours of the previous bucket's last rows.
-        parts.append(
-            positioned.where(within < offset)
-            .withColumn(_BUCKET, bucket - 1)
-            .withColumn(_HALO, F.lit(True))
-        )
+        targets.append(F.when(within < offset, target(bucket - 1, True)))
     if earlier:
         # The last rows of a bucket are the earlier neighbours of the next bucket's first rows.
-        parts.append(
-            positioned.where(within >= size - offset)
-            .withColumn(_BUCKET, bucket + 1)
-            .withColumn(_HALO, F.lit(True))
-        )
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
+        targets.append(F.when(within >= size - offset, target(bucket + 1, True)))
+    copies = positioned.withColumn(
+        "_t", F.explode(F.filter(F.array(*targets), lambda t: t.isNotNull()))
+    ).withColumn(_BUCKET, F.col("_t.b")).withColumn(_HALO, F.col("_t.h")).drop("_t")
     w = Window.partitionBy(_BUCKET).orderBy(pos_col)
     extra = []
     for c in cols:
@@ -123,7 +126,7 @@ def with_offset_neighbours(
             extra.append(F.lag(F.col(c), offset).over(w).alias(f"{c}__earlier"))
         if later:
             extra.append(F.lead(F.col(c), offset).over(w).alias(f"{c}__later"))
-    return unioned.select("*", *extra).where(~F.col(_HALO)).drop(_BUCKET, _HALO)
+    return copies.select("*", *extra).where(~F.col(_HALO)).drop(_BUCKET, _HALO)
 
 
 def _fill(
