@@ -10,13 +10,23 @@ def row_count(df: DataFrame) -> int:
     return df.count()
 
 
-def duplicate_report(df: DataFrame) -> DataFrame:
+def _copy_groups(df: DataFrame, key: str | None) -> DataFrame:
+    """One row per distinct whole row with its number of copies ``_copies``.
+
+    Grouping on every column treats null as equal to null and NaN as equal to NaN.  When the
+    table guarantees that rows equal in ``key`` are copies, grouping on ``key`` alone gives the
+    same groups while shuffling only the key instead of whole rows.
+    """
+    cols = [key] if key else df.columns
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def duplicate_report(df: DataFrame, key: str | None = None) -> DataFrame:
     """One row: total rows, distinct whole rows and the repeats (total - distinct).
 
-    Grouping on every column treats null as equal to null and NaN as equal to NaN, and the
-    row-count per group is combined map-side before the shuffle.
+    Copies are counted map-side before the shuffle.  See ``_copy_groups`` for ``key``.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = _copy_groups(df, key)
     return groups.agg(
         F.sum("_copies").cast("bigint").alias("total"),
         F.count(F.lit(1)).cast("bigint").alias("distinct"),
@@ -27,10 +37,10 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+def repeated_rows(df: DataFrame, key: str, key_identifies_row: bool = False) -> DataFrame:
     """Each distinct whole row that occurs more than once, named by ``key``, with its copies."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select(key, "copies")
+    groups = _copy_groups(df, key if key_identifies_row else None)
+    return groups.where(F.col("_copies") > 1).select(key, F.col("_copies").alias("copies"))
 
 
 def value_shares(df: DataFrame, col: str, pct_col: str = "share_pct") -> DataFrame:

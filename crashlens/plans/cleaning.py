@@ -69,9 +69,12 @@ class CleanResult:
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE,
                  min_present: int = MIN_PRESENT_VALUES, offset: int = FILL_OFFSET) -> CleanResult:
-    """Clean ``raw`` into ``output`` (replaced), with the duplicate report in ``output``_report."""
+    """Clean ``raw`` into ``output`` (replaced), with the duplicate report in ``output``_report.
+
+    Reports that share an ID are copies of one another, so the duplicate report groups by ID.
+    """
     report_output = output.rstrip("/") + "_report"
-    parquet_sink(duplicate_report(raw), report_output)
+    parquet_sink(duplicate_report(raw, key=KEY), report_output)
     report = spark.read.parquet(report_output)
     r = report.first()
     log.info("raw reports: total=%s distinct=%s duplicates=%s", r["total"], r["distinct"], r["duplicates"])
@@ -111,8 +114,8 @@ def clean_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(present_count(raw) >= MIN_PRESENT_VALUES, 1)).alias("present_40"),
     )
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    # Reports that share an ID are copies, so distinct whole rows are distinct IDs.
+    distinct = raw.select(KEY).distinct().agg(F.count(F.lit(1)).alias("rows"))
     cleaned = clean_rows(raw).agg(F.count(F.lit(1)).alias("rows"))
     return (
         counts.selectExpr("stack(2, 'raw', raw, 'present_40', present_40) as (stage, rows)")

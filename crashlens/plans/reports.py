@@ -15,8 +15,12 @@ from crashlens.schema import KEY, MIN_PRESENT_VALUES, RAW_FIELDS
 
 
 def report_duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total, distinct and repeated whole-row counts of the raw reports."""
-    return duplicate_report(reports(spark, tables_dir))
+    """Total, distinct and repeated whole-row counts of the raw reports.
+
+    Reports that share an ID are copies of one another, so distinct whole rows are counted by
+    ID and only the ID column is shuffled.
+    """
+    return duplicate_report(reports(spark, tables_dir), key=KEY)
 
 
 REPORT_DUPLICATE_SUMMARY_SQL = """
@@ -27,8 +31,9 @@ FROM (SELECT count(*) AS total FROM accident_reports) t,
 
 
 def repeated_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each raw report delivered more than once, with its number of copies."""
-    return repeated_rows(reports(spark, tables_dir), KEY)
+    """Each raw report delivered more than once, with its number of copies (copies share an ID,
+    so only IDs are grouped)."""
+    return repeated_rows(reports(spark, tables_dir), KEY, key_identifies_row=True)
 
 
 REPEATED_REPORT_ROWS_SQL = (
