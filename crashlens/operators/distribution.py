@@ -59,6 +59,53 @@ def exact_quantiles(
     return quantiles_from_frequencies(value_frequencies(values, groups, value_col), groups, value_col, probs)
 
 
+def exact_quantiles_by_rank(
+    values: DataFrame, groups: list[str], value_col: str, probs: dict[str, float]
+) -> DataFrame:
+    """Exact quantiles for near-continuous values, where a frequency table would be as large
+    as the data and a dominant group would land in one task.
+
+    Values are numbered in (groups, value) order with the distributed global numbering (range
+    partitions split even a group holding a third of all rows); each group's rows then occupy
+    one run of positions, so the two ranks around p(n - 1) are picked out by position.  Returns
+    groups, n and one column per entry of ``probs``.
+    """
+    from crashlens.operators.ordering import POSITION, with_global_position
+
+    keyed = values.select(*groups, value_col)
+    sizes = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    # Groups in the same order as the numbering: the first position of each group's run.
+    order = [F.asc_nulls_first(g) for g in groups]
+    starts = sizes.withColumn("_start", F.sum("n").over(
+        Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["_start"])
+    wanted = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            wanted.append(starts.select(*groups, F.lit(name).alias("_q"), F.lit(side).alias("_side"),
+                                        (F.col("_start") + rank + 1).cast("bigint").alias(POSITION),
+                                        (pos - F.floor(pos)).alias("_frac")))
+    targets = wanted[0]
+    for w in wanted[1:]:
+        targets = targets.unionByName(w)
+    positioned = with_global_position(keyed, [*groups, value_col])
+    # Positions are unique, so the position alone matches each target row.
+    picked = positioned.join(targets.drop(*groups), POSITION).groupBy(*groups).agg(
+        *[F.max(F.when((F.col("_q") == k) & (F.col("_side") == s), F.col(value_col))).alias(f"{k}__{s}")
+          for k in probs for s in ("lo", "hi")],
+        *[F.max(F.when(F.col("_q") == k, F.col("_frac"))).alias(f"{k}__frac") for k in probs],
+    )
+    renamed = picked.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)],
+                            *[c for c in picked.columns if c not in groups])
+    cond = [sizes[g].eqNullSafe(renamed[f"_k{i}"]) for i, g in enumerate(groups)]
+    out = sizes.join(renamed, cond, "left")
+    cols = [*[sizes[g] for g in groups], F.col("n").cast("bigint").alias("n")]
+    for k in probs:
+        lo_v, hi_v, frac = F.col(f"{k}__lo"), F.col(f"{k}__hi"), F.col(f"{k}__frac")
+        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(k))
+    return out.select(*cols)
+
+
 def box_stats(values: DataFrame, groups: list[str], value_col: str = "value", whis: float = 1.5) -> DataFrame:
     """Quartiles, fences at whis x IQR beyond the quartiles, and whiskers: the most extreme
     observed values inside the fences, never ending inside the box.

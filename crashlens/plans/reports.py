@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.missing import is_floating, present_count
-from crashlens.operators.distribution import exact_quantiles
+from crashlens.operators.distribution import exact_quantiles_by_rank
 from crashlens.operators.filters import drop_sparse_rows
 from crashlens.operators.summaries import duplicate_report, repeated_rows
 from crashlens.plans.cleaning import PRESENT_COUNT_SQL
@@ -93,8 +93,9 @@ def accident_duration_by_severity(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.when(F.col("_ok"), 1)).alias("n"),
         F.count(F.when(~F.coalesce(F.col("_ok"), F.lit(False)), 1)).alias("bad"),
     )
-    q = exact_quantiles(flagged.where(F.col("_ok")), ["Severity"], "duration_min",
-                        {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    # Durations are near-continuous, so quantiles come from positions in sorted order.
+    q = exact_quantiles_by_rank(flagged.where(F.col("_ok")), ["Severity"], "duration_min",
+                                {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     return counts.join(q, ["Severity"], "left").select("Severity", "n", "bad", "q1", "median", "q3")
 
 

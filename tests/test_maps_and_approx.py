@@ -92,3 +92,16 @@ def test_approx_top_conditions_agree_with_exact(spark):
     a = ap.approx_top_weather_conditions(spark, d).collect()
     e = ex.top_weather_conditions(spark, d).collect()
     assert [(r.condition, r.n_est) for r in a] == [(r.condition, r.n) for r in e]
+
+
+def test_rank_and_frequency_quantiles_agree(spark):
+    from crashlens.operators.distribution import exact_quantiles, exact_quantiles_by_rank
+    # a dominant group, repeated values, a single-value group and a two-value group
+    rows = ([("a", float(v % 37)) for v in range(2000)] + [("b", 5.0)] + [("c", 1.0), ("c", 4.0)]
+            + [(None, 2.0), (None, 3.0)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    a = {r["g"]: tuple(r) for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    b = {r["g"]: tuple(r) for r in exact_quantiles_by_rank(df, ["g"], "v", probs).collect()}
+    assert a == b
+    assert b["c"][2:] == (1.75, 2.5, 3.25)
