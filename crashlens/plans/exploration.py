@@ -499,3 +499,21 @@ SELECT feature, present, count(*) AS n,
 FROM l GROUP BY 1, 2
 """
 
+
+
+def state_year_severity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and start year: record count and percentage at severity 3 or 4, to follow each
+    state's severity over time."""
+    df = records(spark, tables_dir).where(F.col("State").isNotNull() & F.col("Severity").isNotNull())
+    sev = F.col("Severity")
+    return df.groupBy("State", F.year("Start_Time").alias("Year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.lit(100.0) * F.count(F.when(sev.isin(3, 4), 1)) / F.count(F.lit(1))).alias("pct_3_or_4"),
+    )
+
+
+STATE_YEAR_SEVERITY_TREND_SQL = """
+SELECT State, CAST(year(Start_Time) AS INTEGER) AS Year, count(*) AS n,
+  100.0 * count(*) FILTER (WHERE Severity IN (3, 4)) / count(*) AS pct_3_or_4
+FROM accident_records WHERE State IS NOT NULL AND Severity IS NOT NULL GROUP BY 1, 2
+"""

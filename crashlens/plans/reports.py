@@ -135,3 +135,65 @@ def drop_sparse_reports(spark: SparkSession, tables_dir: str, min_present: int =
 
 
 DROP_SPARSE_REPORTS_SQL = f"SELECT * FROM accident_reports WHERE ({PRESENT_COUNT_SQL}) >= 40"
+
+
+# Upper bounds (miles) of the affected-length bands, in order; longer lengths fall in the last.
+DISTANCE_BANDS = [(0.0, "0"), (0.5, "up_to_0.5"), (1.0, "0.5_to_1"), (5.0, "1_to_5")]
+LONGEST_BAND = "over_5"
+
+
+def severity_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity mix of raw reports by the length of road affected (one row per report ID).
+
+    Bands: exactly 0, up to 0.5, 0.5 to 1, 1 to 5 and over 5 miles; 'unknown' when the length
+    is missing or negative.  Gives n and the percentage at each severity 1-4.
+    """
+    df = _one_per_id(reports(spark, tables_dir), ["Severity", "Distance_mi"])
+    d = F.col("Distance_mi")
+    band = F.when(d.isNull() | F.isnan(d) | (d < 0), "unknown")
+    for upper, name in DISTANCE_BANDS:
+        band = band.when(d <= upper, name)
+    band = band.otherwise(LONGEST_BAND)
+    sev = F.col("Severity")
+    agg = df.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count(F.when(sev == s, 1)).alias(f"_c{s}") for s in (1, 2, 3, 4)])
+    return agg.select("band", "n", *[(F.lit(100.0) * F.col(f"_c{s}") / F.col("n")).alias(f"sev_{s}")
+                                     for s in (1, 2, 3, 4)])
+
+
+SEVERITY_BY_DISTANCE_BAND_SQL = """
+WITH r AS (SELECT DISTINCT ON (ID) ID, Severity, Distance_mi AS d FROM accident_reports),
+b AS (
+  SELECT Severity, CASE WHEN d IS NULL OR isnan(d) OR d < 0 THEN 'unknown' WHEN d <= 0 THEN '0'
+    WHEN d <= 0.5 THEN 'up_to_0.5' WHEN d <= 1 THEN '0.5_to_1' WHEN d <= 5 THEN '1_to_5' ELSE 'over_5' END AS band
+  FROM r
+)
+SELECT band, count(*) AS n, """ + ", ".join(
+    f"100.0 * count(*) FILTER (WHERE Severity = {s}) / count(*) AS sev_{s}" for s in (1, 2, 3, 4)) + """
+FROM b GROUP BY band
+"""
+
+DAYLIGHT_COLUMNS = ["Sunrise_Sunset", "Civil_Twilight", "Nautical_Twilight", "Astronomical_Twilight"]
+
+
+def twilight_severity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each of the four daylight definitions and its value (Day/Night): report count and
+    the percentage at severity 3 or 4, one row per report ID; shows which definition separates
+    severe accidents best."""
+    df = _one_per_id(reports(spark, tables_dir), ["Severity", *DAYLIGHT_COLUMNS])
+    longer = df.unpivot(["Severity"], DAYLIGHT_COLUMNS, "definition", "period").where(
+        F.col("period").isNotNull())
+    sev = F.col("Severity")
+    return longer.groupBy("definition", "period").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.lit(100.0) * F.count(F.when(sev.isin(3, 4), 1)) / F.count(F.lit(1))).alias("pct_3_or_4"),
+    )
+
+
+TWILIGHT_SEVERITY_MATRIX_SQL = """
+WITH r AS (SELECT DISTINCT ON (ID) ID, Severity, """ + ", ".join(DAYLIGHT_COLUMNS) + """ FROM accident_reports),
+l AS (SELECT Severity, definition, period FROM (UNPIVOT r ON """ + ", ".join(DAYLIGHT_COLUMNS) + """
+      INTO NAME definition VALUE period) WHERE period IS NOT NULL)
+SELECT definition, period, count(*) AS n, 100.0 * count(*) FILTER (WHERE Severity IN (3, 4)) / count(*) AS pct_3_or_4
+FROM l GROUP BY 1, 2
+"""

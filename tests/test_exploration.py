@@ -31,6 +31,7 @@ CASES = [
     (ex.weather_box_outliers, ex.WEATHER_BOX_OUTLIERS_SQL),
     (ex.top_weather_conditions, ex.TOP_WEATHER_CONDITIONS_SQL),
     (ex.severity_by_road_feature, ex.SEVERITY_BY_ROAD_FEATURE_SQL),
+    (ex.state_year_severity_trend, ex.STATE_YEAR_SEVERITY_TREND_SQL),
 ]
 
 

@@ -36,6 +36,8 @@ CASES = [
     (rp.accident_duration_by_severity, rp.ACCIDENT_DURATION_BY_SEVERITY_SQL),
     (rp.day_night_severity, rp.DAY_NIGHT_SEVERITY_SQL),
     (rp.drop_sparse_reports, rp.DROP_SPARSE_REPORTS_SQL),
+    (rp.severity_by_distance_band, rp.SEVERITY_BY_DISTANCE_BAND_SQL),
+    (rp.twilight_severity_matrix, rp.TWILIGHT_SEVERITY_MATRIX_SQL),
 ]
 
 
