@@ -48,7 +48,7 @@ def quantiles_from_frequencies(freq: DataFrame, groups: list[str], value_col: st
     cols = [*groups, F.col("n").cast("bigint").alias("n")]
     for name in probs:
         lo_v, hi_v, frac = F.col(f"{name}__lo"), F.col(f"{name}__hi"), F.col(f"{name}__frac")
-        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(name))
+        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v * (F.lit(1.0) - frac) + hi_v * frac).alias(name))
     return out.select(*cols)
 
 
@@ -102,7 +102,7 @@ def exact_quantiles_by_rank(
     cols = [*[sizes[g] for g in groups], F.col("n").cast("bigint").alias("n")]
     for k in probs:
         lo_v, hi_v, frac = F.col(f"{k}__lo"), F.col(f"{k}__hi"), F.col(f"{k}__frac")
-        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(k))
+        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v * (F.lit(1.0) - frac) + hi_v * frac).alias(k))
     return out.select(*cols)
 
 
