@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.timeparts import hour_start
 from crashlens.operators.metrics import classification_metrics_from_counts, per_class_counts
-from crashlens.plans.cleaning import clean_rows, time_features
+from crashlens.plans.cleaning import time_features
 from crashlens.plans.models import fit_gbt, score_records
-from crashlens.schema import CLASSIFIER_MODELS, KEY, ROWS_PER_FILE
+from crashlens.schema import CLASSIFIER_MODELS, KEY
 from crashlens.session import fresh_folder
 from crashlens.sources.report_csv import parse_report_lines
-from crashlens.sources.sinks import sized_write
+from crashlens.streaming.cleaning import cleaned_view, update_cleaned
 from crashlens.streaming.sources import prefer_rocksdb_state, run_until_caught_up, stream_table
 
 BATCH_DIR = "batch_id"
@@ -116,19 +116,13 @@ def stream_hourly_state_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_clean_accidents(reports: DataFrame, sink: str, checkpoint: str,
-                        rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Keep ``sink/cleaned`` equal to the batch cleaning job over all reports received.
-
-    Arriving reports are appended to ``sink/raw`` (one folder per batch id), then the cleaned
-    table is rebuilt from all received reports: a new report can change the fills of rows up to
-    five positions away and which rows survive, so earlier output is replaced, not appended to.
-    """
-    spark = reports.sparkSession
+                        prefix_len: int | None = None) -> None:
+    """Keep the cleaned state under ``sink`` equal to the batch cleaning job over all reports
+    received; each micro-batch rebuilds only the ID buckets its reports can affect (see
+    ``crashlens.streaming.cleaning``).  Read the result with ``cleaned_view``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/raw/{BATCH_DIR}={batch_id}")
-        received = _read_batches(spark, f"{sink}/raw")
-        sized_write(clean_rows(received), f"{sink}/cleaned", rows_per_file)
+        update_cleaned(batch, batch_id, sink, prefix_len)
 
     q = reports.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
@@ -138,7 +132,7 @@ def run_clean_accidents(reports: DataFrame, sink: str, checkpoint: str,
 def stream_clean_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _folders(spark, "stream-clean")
     run_clean_accidents(stream_table(spark, tables_dir, "accident_reports"), sink, ckpt)
-    return spark.read.parquet(f"{sink}/cleaned")
+    return cleaned_view(spark, sink)
 
 
 # ----------------------------------------------------------------------------- scoring

@@ -66,10 +66,24 @@ def test_stream_hourly_counts_equal_batch(spark):
     assert _bag(spark.read.parquet(sink)) == _bag(expected)
 
 
-def test_stream_clean_equals_batch(spark):
+@pytest.mark.parametrize("prefix_len", [None, 3])
+def test_stream_clean_equals_batch(spark, prefix_len):
+    from crashlens.streaming.cleaning import cleaned_view
     path = os.path.join(_dir("odd"), "accident_reports.parquet")
-    reports, sink = _two_waves(spark, path, jobs.run_clean_accidents, F.col("ID"))
-    assert _bag(spark.read.parquet(f"{sink}/cleaned")) == _bag(clean_rows(reports))
+
+    def run(stream, sink, ckpt):
+        jobs.run_clean_accidents(stream, sink, ckpt, prefix_len=prefix_len)
+
+    reports, sink = _two_waves(spark, path, run, F.col("ID"))
+    assert _bag(cleaned_view(spark, sink)) == _bag(clean_rows(reports))
+
+
+def test_rebuild_spans_cover_five_rows_each_side():
+    from crashlens.streaming.cleaning import _spans
+    buckets = [("a", 2), ("b", 2), ("c", 3), ("d", 1), ("e", 10), ("f", 1), ("g", 6)]
+    # new rows in "d": five rows before d span b..c, five after fall inside e
+    assert _spans(buckets, {"d"}, 5) == [(1, 4, 0, 6)]
+    assert _spans(buckets, {"a", "g"}, 5) == [(0, 2, 0, 4), (4, 6, 3, 6)]
 
 
 def test_stream_scorecard_equals_batch(spark):
