@@ -130,7 +130,7 @@ def fill_effect_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_outcomes(kept, [KEY], FILL_OFFSET)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- the same results in DuckDB SQL
 
 _RAW_TYPES = dict(RAW_FIELDS)
 

@@ -44,14 +44,14 @@ FROM accident_records WHERE State IS NOT NULL GROUP BY State
 """
 
 
-def notebook_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def exploration_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """The repeatable exact 20% sample the state and map charts are drawn from."""
     return exact_sample(records(spark, tables_dir), KEY, fraction, seed)
 
 
 def state_counts_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Rows per state in the 20% sample (the state bar chart)."""
-    return value_counts(notebook_sample(spark, tables_dir, fraction, seed), "State")
+    return value_counts(exploration_sample(spark, tables_dir, fraction, seed), "State")
 
 
 EXACT_SAMPLE_CTE = """
@@ -121,7 +121,7 @@ GROUP BY 1, 2
 def top_zipcodes_top_states(spark: SparkSession, tables_dir: str, k: int = 3, n: int = 10,
                             fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """The n most frequent zip codes in each of the k top states, both ranked on the sample."""
-    sample = notebook_sample(spark, tables_dir, fraction, seed).select("State", "Zipcode")
+    sample = exploration_sample(spark, tables_dir, fraction, seed).select("State", "Zipcode")
     states = top_values(sample, "State", k).select("State", F.col("rank").alias("state_rank"))
     zips = top_values_per_group(sample.join(F.broadcast(states.select("State")), "State", "left_semi"),
                                 "State", "Zipcode", n, "zip_rank")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators.geo import geo_points, grid_density, kernel_density
 from crashlens.operators.topk import exclude_top_groups, keep_top_groups
 from crashlens.plans.common import records
-from crashlens.plans.exploration import EXACT_SAMPLE_CTE, TOP_STATES_CTE, notebook_sample
+from crashlens.plans.exploration import EXACT_SAMPLE_CTE, TOP_STATES_CTE, exploration_sample
 
 
 def _sample(spark, tables_dir, fraction, seed) -> DataFrame:
-    return notebook_sample(spark, tables_dir, fraction, seed).select("ID", "State", "Start_Lng", "Start_Lat")
+    return exploration_sample(spark, tables_dir, fraction, seed).select("ID", "State", "Start_Lng", "Start_Lat")
 
 
 def top_state_accident_points(spark: SparkSession, tables_dir: str, k: int = 3, fraction: float = 0.2,

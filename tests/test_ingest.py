@@ -5,7 +5,7 @@ import pytest
 
 from crashlens.plans.ingest import ingest_lines
 from crashlens.schema import RAW_SCHEMA
-from tests import reference_csv
+from tests import plain_csv
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -16,13 +16,13 @@ def test_ingest_matches_plain_python_parser(spark, scratch_dir, folder):
     good, bad = ingest_lines(lines, out, out + "_q")
     exp_good, exp_bad = Counter(), set()
     for r in lines.collect():
-        kind, row = reference_csv.parse(r.line)
+        kind, row = plain_csv.parse(r.line)
         if kind == "good":
-            exp_good[reference_csv.norm(row)] += 1
+            exp_good[plain_csv.norm(row)] += 1
         elif kind == "bad":
             exp_bad.add((r.file_name, r.line_no))
     assert good.schema == RAW_SCHEMA or [f.dataType for f in good.schema] == [f.dataType for f in RAW_SCHEMA]
-    assert Counter(reference_csv.norm(tuple(r)) for r in good.collect()) == exp_good
+    assert Counter(plain_csv.norm(tuple(r)) for r in good.collect()) == exp_good
     assert {(r.file_name, r.line_no) for r in bad.collect()} == exp_bad
 
 
@@ -36,8 +36,8 @@ def test_ingest_handles_made_up_edge_lines(spark, scratch_dir):
                    "False", "False", "False", "Day", "Day", "Day", "Day"]
     good_line = ",".join(good_fields)
     bad_sev = good_line.replace("A-1,Src,2,", "A-2,Src,7,", 1)
-    rows = [("f.csv", 1, "﻿" + reference_csv.HEADER), ("f.csv", 2, good_line + "\r"), ("f.csv", 3, ""),
-            ("f.csv", 4, "A-3,Src,2"), ("f.csv", 5, bad_sev), ("f.csv", 6, reference_csv.HEADER)]
+    rows = [("f.csv", 1, "﻿" + plain_csv.HEADER), ("f.csv", 2, good_line + "\r"), ("f.csv", 3, ""),
+            ("f.csv", 4, "A-3,Src,2"), ("f.csv", 5, bad_sev), ("f.csv", 6, plain_csv.HEADER)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     out = os.path.join(scratch_dir, "ingest-edge")
     good, bad = ingest_lines(lines, out, out + "_q")
