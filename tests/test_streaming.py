@@ -83,7 +83,8 @@ def test_rebuild_spans_cover_five_rows_each_side():
     buckets = [("a", 2), ("b", 2), ("c", 3), ("d", 1), ("e", 10), ("f", 1), ("g", 6)]
     # new rows in "d": five rows before d span b..c, five after fall inside e
     assert _spans(buckets, {"d"}, 5) == [(1, 4, 0, 6)]
-    assert _spans(buckets, {"a", "g"}, 5) == [(0, 2, 0, 4), (4, 6, 3, 6)]
+    # five rows before "e" reach back through d and c into b
+    assert _spans(buckets, {"a", "g"}, 5) == [(0, 2, 0, 4), (4, 6, 1, 6)]
 
 
 def test_stream_scorecard_equals_batch(spark):
