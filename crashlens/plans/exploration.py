@@ -9,7 +9,7 @@ compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import category_key
@@ -517,3 +517,48 @@ SELECT State, CAST(year(Start_Time) AS INTEGER) AS Year, count(*) AS n,
   100.0 * count(*) FILTER (WHERE Severity IN (3, 4)) / count(*) AS pct_3_or_4
 FROM accident_records WHERE State IS NOT NULL AND Severity IS NOT NULL GROUP BY 1, 2
 """
+
+
+# Street-type rules, tried in order on the trimmed, lower-cased street name (first match wins).
+STREET_TYPE_RULES = [
+    ("interstate", r"(^| )(i-? ?[0-9]+|interstate)( |$)"),
+    ("us_highway", r"(^| )(us-? ?[0-9]+|us highway|us route)( |$)"),
+    ("state_route", r"(^| )(state route|state highway|sr-? ?[0-9]+)( |$)"),
+    ("highway", r"(^| )(hwy|highway|fwy|freeway|expy|expressway|pkwy|parkway|tpke|turnpike)( |$)"),
+    ("local", r"(^| )(st|street|ave|avenue|blvd|boulevard|rd|road|dr|drive|ln|lane|ct|court|way|pl|place|cir|circle|ter|terrace|trl|trail)( |$)"),
+]
+
+
+def street_type(street: str | Column) -> Column:
+    """Street type from the street name: interstate, us_highway, state_route, highway, local,
+    other, or unknown when the name is missing."""
+    name = F.lower(F.trim(F.col(street) if isinstance(street, str) else street))
+    out = F.when(name.isNull() | (name == ""), F.lit("unknown"))
+    for label, pattern in STREET_TYPE_RULES:
+        out = out.when(name.rlike(pattern), F.lit(label))
+    return out.otherwise(F.lit("other"))
+
+
+def street_type_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity mix by street type read from the street name (interstates, US highways, state
+    routes, other highways, local streets), since road class goes with accident severity."""
+    df = records(spark, tables_dir).where(F.col("Severity").isNotNull())
+    sev = F.col("Severity")
+    agg = df.groupBy(street_type("Street").alias("street_type")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count(F.when(sev == s, 1)).alias(f"_c{s}") for s in (1, 2, 3, 4)])
+    return agg.select("street_type", "n", *[(F.lit(100.0) * F.col(f"_c{s}") / F.col("n")).alias(f"sev_{s}")
+                                            for s in (1, 2, 3, 4)])
+
+
+STREET_TYPE_SEVERITY_SQL = """
+WITH s AS (
+  SELECT Severity, lower(trim(Street)) AS name FROM accident_records WHERE Severity IS NOT NULL
+), t AS (
+  SELECT Severity, CASE WHEN name IS NULL OR name = '' THEN 'unknown' """ + " ".join(
+    f"WHEN regexp_matches(name, '{p}') THEN '{label}'" for label, p in STREET_TYPE_RULES) + """ ELSE 'other' END AS street_type
+  FROM s
+)
+SELECT street_type, count(*) AS n, """ + ", ".join(
+    f"100.0 * count(*) FILTER (WHERE Severity = {s}) / count(*) AS sev_{s}" for s in (1, 2, 3, 4)) + """
+FROM t GROUP BY street_type
+"""

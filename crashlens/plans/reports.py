@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.missing import is_floating, present_count
+from crashlens.functions.text import category_key
 from crashlens.operators.distribution import exact_quantiles_by_rank
 from crashlens.operators.filters import drop_sparse_rows
 from crashlens.operators.summaries import duplicate_report, repeated_rows
@@ -197,3 +198,28 @@ l AS (SELECT Severity, definition, period FROM (UNPIVOT r ON """ + ", ".join(DAY
 SELECT definition, period, count(*) AS n, 100.0 * count(*) FILTER (WHERE Severity IN (3, 4)) / count(*) AS pct_3_or_4
 FROM l GROUP BY 1, 2
 """
+
+
+def severity_by_weather_and_daylight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report count and percentage at severity 3 or 4 per normalised weather condition and
+    day/night period (one row per report ID), to see which conditions are worst after dark."""
+    df = _one_per_id(reports(spark, tables_dir), ["Severity", "Weather_Condition", "Sunrise_Sunset"])
+    keyed = df.select("Severity", "Sunrise_Sunset", category_key("Weather_Condition").alias("condition")).where(
+        F.col("condition").isNotNull() & F.col("Sunrise_Sunset").isNotNull())
+    sev = F.col("Severity")
+    return keyed.groupBy("condition", "Sunrise_Sunset").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.lit(100.0) * F.count(F.when(sev.isin(3, 4), 1)) / F.count(F.lit(1))).alias("pct_3_or_4"),
+    )
+
+
+SEVERITY_BY_WEATHER_AND_DAYLIGHT_SQL = """
+WITH r AS (SELECT DISTINCT ON (ID) ID, Severity, Weather_Condition, Sunrise_Sunset FROM accident_reports),
+k AS (
+  SELECT Severity, Sunrise_Sunset,
+    nullif(lower(trim(regexp_replace(Weather_Condition, '[ \\t\\r\\n]+', ' ', 'g'))), '') AS condition FROM r
+)
+SELECT condition, Sunrise_Sunset, count(*) AS n,
+  100.0 * count(*) FILTER (WHERE Severity IN (3, 4)) / count(*) AS pct_3_or_4
+FROM k WHERE condition IS NOT NULL AND Sunrise_Sunset IS NOT NULL GROUP BY 1, 2
+"""

@@ -32,6 +32,7 @@ CASES = [
     (ex.top_weather_conditions, ex.TOP_WEATHER_CONDITIONS_SQL),
     (ex.severity_by_road_feature, ex.SEVERITY_BY_ROAD_FEATURE_SQL),
     (ex.state_year_severity_trend, ex.STATE_YEAR_SEVERITY_TREND_SQL),
+    (ex.street_type_severity, ex.STREET_TYPE_SEVERITY_SQL),
 ]
 
 
@@ -47,3 +48,13 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
     import os
     d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_matches(job(spark, d), duck(d), sql)
+
+
+def test_street_types_of_made_up_names(spark):
+    # made-up street names for the test
+    names = ["I-610 E", "Interstate 5", "US-14", "us 101", "State Route 93", "SR-12", "Old Mill Hwy",
+             "Rivercrest Pkwy", "Main St", " Oak Ave ", "Belle–Rivière", None, ""]
+    df = spark.createDataFrame([(n,) for n in names], "Street string")
+    got = [r[0] for r in df.select(ex.street_type("Street")).collect()]
+    assert got == ["interstate", "interstate", "us_highway", "us_highway", "state_route", "state_route",
+                   "highway", "highway", "local", "local", "other", "unknown", "unknown"]

@@ -38,6 +38,7 @@ CASES = [
     (rp.drop_sparse_reports, rp.DROP_SPARSE_REPORTS_SQL),
     (rp.severity_by_distance_band, rp.SEVERITY_BY_DISTANCE_BAND_SQL),
     (rp.twilight_severity_matrix, rp.TWILIGHT_SEVERITY_MATRIX_SQL),
+    (rp.severity_by_weather_and_daylight, rp.SEVERITY_BY_WEATHER_AND_DAYLIGHT_SQL),
 ]
 
 
