@@ -110,9 +110,10 @@ _FITTED: dict[tuple, PipelineModel] = {}
 
 def fit_gbt(spark: SparkSession, tables_dir: str, max_iter: int = 100, fraction: float = 0.5,
             seed: int = SEED) -> tuple[PipelineModel, Prepared]:
-    """Fit the boosted-tree severity model on the training rows (once per process and input)."""
+    """Fit the boosted-tree severity model on the training rows, once per application and input,
+    so the evaluation, batch scoring and streaming scoring jobs share one model."""
     rows = regression_rows(spark, tables_dir, fraction, seed)
-    key = ("gbt", tables_dir, max_iter, fraction, seed)
+    key = ("gbt", spark.sparkContext.applicationId, tables_dir, max_iter, fraction, seed)
     if key not in _FITTED:
         train = rows.train.persist()
         _FITTED[key] = gbt_pipeline(max_iter, seed).fit(train)
