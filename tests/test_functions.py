@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from crashlens.functions.keys import keyed_uniform
 from crashlens.functions.text import category_key
 from crashlens.functions.timeparts import clock_parts, hour_start, weekday, weekend_flag
