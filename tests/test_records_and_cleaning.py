@@ -138,3 +138,14 @@ def test_empty_input_writes_readable_table(spark, scratch_dir):
     sized_write(df, out, 10)
     back = spark.read.parquet(out)
     assert back.count() == 0 and back.columns == df.columns
+
+
+def test_samples_do_not_depend_on_partitioning(spark):
+    from collections import Counter
+    from crashlens.operators.sampling import bernoulli_sample, train_test_split
+    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "accident_records.parquet"))
+    one, many = df.coalesce(1), df.repartition(7)
+    for fn in (lambda d: exact_sample(d, "ID", 0.2), lambda d: bernoulli_sample(d, "ID", 0.5)):
+        assert Counter(r.ID for r in fn(one).collect()) == Counter(r.ID for r in fn(many).collect())
+    a = {(r.ID, r.split_set) for r in train_test_split(one, "ID").collect()}
+    assert a == {(r.ID, r.split_set) for r in train_test_split(many, "ID").collect()}
