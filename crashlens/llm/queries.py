@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.session import fresh_folder
 from crashlens.sources.tables import read_table
 
-from . import decontamination, token_counts, token_shards, unigram
+from . import decontamination, personal_data, quality, repeated_passages, token_counts, token_shards, unigram, url_filter
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -43,3 +43,32 @@ def document_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, decoded again to check that nothing is lost."""
     return unigram.encode_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and where each span lies."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    n = [F.size(personal_data.of_kind("_base", k)).cast("long") for k in personal_data.KINDS[:4]]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.when(F.size("_base") > 0, listed("_base")).otherwise("")
+    return found.select("doc_id", *(F.greatest(c, F.lit(0)).alias(f"n_{k}") for c, k in zip(n, personal_data.KINDS, strict=False)), F.sha2(base, 256).alias("base_sha256"), listed("_spans").alias("spans"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's host and path, and whether its URL lets it into the corpus."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document's quality; a quarter of the ids is held out from learning."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.train(docs, labels, allowed=~held_out)
+    return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
