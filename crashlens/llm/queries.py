@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.session import fresh_folder
 from crashlens.sources.tables import read_table
 
-from . import decontamination, personal_data, quality, repeated_passages, token_counts, token_shards, unigram, url_filter
+from . import decontamination, near_duplicates, personal_data, quality, repeated_passages, token_counts, token_shards, unigram, url_filter
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -72,3 +72,9 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
     """What is left of each document without passages of 50 words that an earlier one has."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    found = near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
