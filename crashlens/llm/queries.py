@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.session import fresh_folder
 from crashlens.sources.tables import read_table
 
-from . import decontamination, near_duplicates, personal_data, quality, repeated_passages, token_counts, token_shards, unigram, url_filter
+from . import cover_tree, decontamination, near_duplicates, personal_data, quality, repeated_passages, token_counts, token_shards, unigram, url_filter
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -78,3 +78,8 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     found = near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector among all vectors."""
+    return cover_tree.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
