@@ -9,6 +9,7 @@ merging, and the result is the library's own, id for id.
 from __future__ import annotations
 
 import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class PretokenEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._model = self._library.model
-        self._letters = _byte_letters()
+        self._letters = {b: letter for b, letter in _byte_letters().items() if b}
         self._added = [t["content"] for t in settings.get("added_tokens") or []]
         kind = settings.get("pre_tokenizer") or {}
         self._by_word = (
@@ -93,11 +94,8 @@ class PretokenEncoder:
 
     def _written(self, pretokens: pa.Array) -> list[str]:
         """The pre-tokens as the vocabulary writes them, with a letter for each byte."""
-        letters = self._letters
-        ascii_only = pc.string_is_ascii(pretokens)
-        shown = pc.replace_substring(pc.replace_substring(pretokens, " ", letters[0x20]), "\n", letters[0x0A])
-        others = [t.decode("latin-1").translate(letters) for t in pretokens.filter(pc.invert(ascii_only)).cast(pa.large_binary()).to_pylist()]
-        return pc.replace_with_mask(shown, pc.invert(ascii_only), pa.array(others, pa.large_string())).to_pylist()
+        joined = b"\x00".join(pretokens.cast(pa.large_binary()).to_pylist())  # plain words have no such byte
+        return joined.decode("latin-1").translate(self._letters).split("\x00") if len(pretokens) else []
 
     def _encode_words(self, words: pa.Array, keep_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words one after another, and the number of ids of each word."""
@@ -131,7 +129,7 @@ class PretokenEncoder:
         ids = np.zeros(n_ids.sum() if keep_ids else 0, np.uint32)
         if keep_ids:
             is_plain = np.repeat(plain, n_ids)
-            flat = np.fromiter((i for x in found for i in x), np.uint32, int(n_found.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(n_found.sum()))
             ids[is_plain] = gather_runs(flat, starts_of(n_found), n_found, codes)
-            ids[~is_plain] = np.fromiter((i for x in others for i in x), np.uint32, int(n_others.sum()))
+            ids[~is_plain] = np.fromiter(chain.from_iterable(others), np.uint32, int(n_others.sum()))
         return ids, n_ids
