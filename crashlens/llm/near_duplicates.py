@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import column, gather_runs, starts_of, sum_runs, utf8
+from .cells import MARKS, is_set, marks, merge
 from .components import connected_components, saved
 from .shingles import mixed, run_hashes, word_hashes
 
@@ -29,6 +30,8 @@ _LOOSE = 0.5  # signatures at least so similar put two classes into one loose gr
 _NEIGHBOURS = 48  # classes before it in the order with which each is compared
 _BLOCK = 128  # classes of a loose group that one task takes, at least
 
+_ID_BITS = 27  # cells that tell which documents may be in a loose group: 16 MB
+
 _FACTORS = mixed(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -121,12 +124,28 @@ def _loose_links(forest: DataFrame) -> DataFrame:
                 at = at[same >= least * SIGNATURE]
                 joined.append(np.stack([doc[at], doc[at - back]]))
                 group[at] = group[at - back]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(joined, axis=1)], ["a", "b"])
+            yield _stars(np.concatenate(joined, axis=1))
             rest = tuple(x[-_NEIGHBOURS:] for x in rows)
 
     return forest.repartition("region").sortWithinPartitions("region", "deeper", "doc").mapInArrow(linked, "a long, b long")
 
 
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """The same groups with fewer links: each id is linked to the least one of its group only."""
+    over: dict[int, int] = {}
+
+    def top(one: int) -> int:
+        while (up := over.get(one, one)) != one:
+            over[one] = one = over.get(up, up)
+        return one
+
+    for a, b in zip(*links.tolist(), strict=True):
+        a, b = top(a), top(b)
+        over[max(a, b)] = over[min(a, b)] = min(a, b)
+    found = [(one, top(one)) for one in over if top(one) != one]
+    return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
 def _exact_links(docs: DataFrame, loose: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Links by full sets within each loose group: enough of them to connect all that is linked.
 
@@ -136,7 +155,8 @@ def _exact_links(docs: DataFrame, loose: DataFrame, size: int, percent: int, id_
     sizes = members.groupBy("component").count()
     block = F.greatest(F.lit(_BLOCK), F.least(F.ceil(F.col("count") / 24), F.lit(20_000)))
     members = members.join(sizes, "component").select("id", "component", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    members = saved(members, "loose-groups")
+    texts = _only(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), members)
     found = texts.join(members, "id").dropDuplicates(["id"])
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +187,28 @@ def _exact_links(docs: DataFrame, loose: DataFrame, size: int, percent: int, id_
     return dealt.repartition("task").sortWithinPartitions("task", "id").mapInArrow(compared, "a long, b long")
 
 
+def _only(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out most texts that are no members before they are shuffled, by a bit for each hashed id."""
+
+    def cells(ids: pa.Array) -> np.ndarray:
+        return (mixed(ids.fill_null(0).to_numpy().view(np.uint64)) & np.uint64((1 << _ID_BITS) - 1)).astype(np.uint32)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield marks(cells(column(batch, "id")))
+
+    wanted = merge(members.select("id").mapInArrow(marked, MARKS), _ID_BITS, least=1)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_set(wanted, cells(column(batch, "id")))))
+
+    return texts.mapInArrow(kept, texts.schema)
+
+
 def _links(rows: pa.Table, edges: list[int], percent: int) -> pa.RecordBatch:
     found: list[tuple[int, int]] = []
-    ids = rows["id"].to_numpy()
+    ids = rows["id"].to_numpy()  # in ascending order, so a group's links start at its least id
     for a, b in zip(edges, edges[1:], strict=False):
         if b - a > 1:
             found += [(int(ids[a + i]), int(ids[a + j])) for i, j in linked_sets([np.frombuffer(s, np.uint64) for s in rows["shingles"].slice(a, b - a).to_pylist()], percent)]
@@ -177,7 +216,7 @@ def _links(rows: pa.Table, edges: list[int], percent: int) -> pa.RecordBatch:
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which a chain of pairs at or above the similarity connects.
+    """All sets that a chain of pairs at or above the similarity connects, linked to the first of them.
 
     Each set reached is compared with those not reached yet, so a group of like sets costs little more than reading it.
     """
@@ -186,8 +225,10 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     starts, marked = starts_of(sizes), np.zeros(codes.max() + 1, bool)
     left, flat, found = np.arange(len(sets)), codes, []
     reached: list[int] = []
+    first = 0
     while len(left):
         if not reached:
+            first = int(left[0])
             reached, flat, left = [int(left[0])], flat[sizes[left[0]] :], left[1:]
             continue
         one = reached.pop()
@@ -197,7 +238,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         marked[own] = False
         close = 100 * shared >= percent * (sizes[one] + sizes[left] - shared)
         if close.any():
-            found += [(one, int(x)) for x in left[close]]
+            found += [(first, int(x)) for x in left[close]]
             reached += left[close].tolist()
             left = left[~close]
             flat = gather_runs(codes, starts, sizes, left)

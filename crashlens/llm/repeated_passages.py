@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import column, starts_of, utf8
+from .cells import MARKS, is_set, marks, merge
 from .shingles import least_of_runs, run_hashes, word_hashes
 
 #: The sketch has two rows of this many cells, kept as one bit each once merged: 64 MB in all.
 ROW_BITS = 28
-_PART_BITS = 16
 _ANCHOR = 8  # words whose least hash decides where a window is grouped
 
 
@@ -48,38 +48,9 @@ def build_sketch(docs: DataFrame, size: int, text_col: str) -> bytes:
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = np.sort(np.concatenate(_cells(_windows(utf8(column(batch, text_col)), size)[0])))
-            parts, first = np.unique(cells >> _PART_BITS, return_index=True)
-            ends = np.append(first, len(cells)).astype(np.int32) * 2
-            data = (cells & ((1 << _PART_BITS) - 1)).astype("<u2")
-            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.BinaryArray.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(ends), pa.py_buffer(data)])], ["part", "cells"])
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, counts = None, np.zeros(1 << _PART_BITS, np.uint8)
-        for batch in batches:
-            parts, cells = column(batch, "part").to_numpy(), column(batch, "cells")
-            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
-            for a, b in zip(edges, edges[1:], strict=False):
-                if a == b:
-                    continue
-                if parts[a] != part:
-                    if part is not None:
-                        yield _row(part, counts)
-                    part, counts = parts[a], np.zeros(1 << _PART_BITS, np.uint8)
-                found = np.frombuffer(b"".join(cells[a:b].to_pylist()), "<u2")
-                counts = np.minimum(np.bincount(found, minlength=1 << _PART_BITS) + counts, 2).astype(np.uint8)
-        if part is not None:
-            yield _row(part, counts)
-
-    def _row(part: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(counts >= 2).tobytes()], pa.binary())], ["part", "bits"])
-
-    parts = docs.select(text_col).mapInArrow(marked, "part int, cells binary")
-    rows = parts.repartition("part").sortWithinPartitions("part").mapInArrow(merged, "part int, bits binary")
-    sketch = np.zeros((2 << ROW_BITS >> _PART_BITS, (1 << _PART_BITS) // 8), np.uint8)
-    for part, bits in rows.toLocalIterator(prefetchPartitions=True):
-        sketch[part] = np.frombuffer(bits, np.uint8)
-    return sketch.tobytes()
+            yield marks(np.concatenate(_cells(_windows(utf8(column(batch, text_col)), size)[0])))
+
+    return merge(docs.select(text_col).mapInArrow(marked, MARKS), ROW_BITS + 1, least=2)
 
 
 def _later(doc: np.ndarray, key: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -111,13 +82,12 @@ def repeated_runs(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_
     sketch = build_sketch(docs, size, text_col)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(sketch, np.uint8)
         for batch in batches:
             ids = column(batch, id_col).cast(pa.int64()).to_numpy()
             key, anchor, text, start = _windows(utf8(column(batch, text_col)), size)
             twice = np.ones(len(key), bool)
             for cells in _cells(key):
-                twice &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+                twice &= is_set(sketch, cells)
             key, anchor, text, start = (x[twice] for x in (key, anchor, text, start))
             doc = ids[text]
             # What this batch alone can tell need not be sent, so many copies become few rows.
