@@ -80,8 +80,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, max_lost: floa
     """One row per row of pages: its id, host, path, rule, verdict and score.
 
     Where no rule fits, rule is null and the verdict comes from score, the mean log-likelihood ratio
-    per character: URLs below the score that only a share max_lost of the accepted URLs stay under
-    are blocked. URLs without host and path, and all URLs when no rule accepts and none rejects any,
+    per character: URLs that read more like rejected ones, and lie below the score that only a share
+    max_lost of the accepted URLs stay under, are blocked. URLs without host and path, and all URLs when no rule accepts and none rejects any,
     are allowed. Repeated rows are judged alike.
     """
     host, path = host_and_path(F.col(url_col))
@@ -95,6 +95,6 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, max_lost: floa
         F.percentile_approx(F.when(F.col("verdict") == "allow", F.col("score")), max_lost, 10_000).alias("limit"),
         F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"),
     ).first()
-    low = F.lit(False) if limit["limit"] is None or not limit["blocked"] else F.coalesce(F.col("score") < limit["limit"], F.lit(False))
+    low = F.lit(False) if limit["limit"] is None or not limit["blocked"] else F.coalesce(F.col("score") < min(limit["limit"], 0.0), F.lit(False))
     verdict = F.coalesce("verdict", F.when(low, "block").otherwise("allow"))
     return parts.join(scored, "name", "left").select(F.col("id").alias(id_col), "host", "path", "rule", verdict.alias("verdict"), "score")
