@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
@@ -12,6 +15,21 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
+def bounded(batches: Iterator[pa.RecordBatch], text_col: str, size: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most `size` bytes of text, or one row where that alone has more.
+
+    Working arrays take many times the room of the text, so this bounds a task's memory.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column(batch, text_col)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """Each text's UTF-8 bytes; a null text counts as empty."""
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]

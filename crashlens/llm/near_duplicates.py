@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import column, gather_runs, starts_of, sum_runs, utf8
+from .arrays import bounded, column, gather_runs, starts_of, sum_runs, utf8
 from .cells import MARKS, is_set, marks, merge
 from .components import connected_components, saved
 from .shingles import mixed, run_hashes, word_hashes
@@ -61,7 +61,7 @@ def _described(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
     """Each document's number of shingles, two sums that tell its set apart, and its signature."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             hashes, n = shingle_sets(utf8(column(batch, text_col)), size)
             some = np.flatnonzero(n)
             starts = starts_of(n)[some]
@@ -160,7 +160,7 @@ def _exact_links(docs: DataFrame, loose: DataFrame, size: int, percent: int, id_
     found = texts.join(members, "id").dropDuplicates(["id"])
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             hashes, n = shingle_sets(utf8(column(batch, "text")), size)
             offsets = pa.py_buffer((np.append(0, np.cumsum(n)) * 8).astype(np.int32))
             sets = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, offsets, pa.py_buffer(hashes)])

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import column, sum_runs
+from .arrays import bounded, column, sum_runs
 
 _KINDS = np.full(256, 5, np.uint8)  # letters and bytes of letters beyond ASCII
 _KINDS[:128] = 0  # signs
@@ -67,18 +67,18 @@ class QualityModel:
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         steps = [features[:, k, None] > self.cuts[k] for k in range(features.shape[1])]
-        return np.concatenate([np.ones((len(features), 1)), *steps], axis=1)
+        return np.concatenate([np.ones((len(features), 1), bool), *steps], axis=1).astype(np.float32)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         margin = self.inputs(features) @ self.weights
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
 
-def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.02, decay: float = 1e-3) -> QualityModel:
+def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.03, decay: float = 1e-3) -> QualityModel:
     """Minimise the non-negative unbiased risk of the logistic loss with Adam, over all rows at once."""
     cuts = np.quantile(np.concatenate([good, unlabelled]), np.linspace(0.02, 0.98, 17), axis=0).T
     cuts = np.hstack([cuts, np.tile([0.02, 0.05, 0.1, 0.2, 0.35, 0.5], (len(cuts), 1))])
-    model = QualityModel(cuts, np.zeros(1 + cuts.size))
+    model = QualityModel(cuts, np.zeros(1 + cuts.size, np.float32))
     p, u = model.inputs(good), model.inputs(unlabelled)
     first, second = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for step in range(1, steps + 1):
@@ -104,7 +104,7 @@ def _calibrate(model: QualityModel, features: np.ndarray, labels: np.ndarray) ->
     model.slope, model.shift = max(float(w[0]), 1e-3), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sample_rows: int = 30_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel | None:
+def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sample_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel | None:
     """Learn from labels (quality 1 is trusted) and docs, using only ids for which allowed holds.
 
     The class prior comes from all labels. At most about sample_rows labelled documents and as many
@@ -123,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sam
     mixed = texts.where(draw("mixed", sample_rows / max(total, 1))).select(text_col, F.lit(-1).alias("quality"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             rows = text_features(column(batch, text_col)).astype(np.float32)
             yield pa.RecordBatch.from_arrays([column(batch, "quality").cast(pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], ["quality", "features"])
 
@@ -142,10 +142,10 @@ def score(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", t
     """One row per row of docs: its id and score from 0 to 1; without a model every score is 0.5."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             texts = column(batch, text_col)
             values = model.scores(text_features(texts)) if model else np.full(len(texts), 0.5)
-            yield pa.RecordBatch.from_arrays([column(batch, id_col), pa.array(values)], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([column(batch, id_col), pa.array(values, pa.float64())], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(scored, f"id {kind}, score double").withColumnRenamed("id", id_col)
@@ -156,7 +156,7 @@ def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.
     at = docs.columns.index(text_col)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             yield batch.filter(pa.array(model.scores(text_features(batch.column(at))) >= threshold)) if model else batch
 
     return docs.mapInArrow(kept, docs.schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import column, starts_of, utf8
+from .arrays import bounded, column, starts_of, utf8
 from .cells import MARKS, is_set, marks, merge
 from .shingles import least_of_runs, run_hashes, word_hashes
 
@@ -47,7 +47,7 @@ def build_sketch(docs: DataFrame, size: int, text_col: str) -> bytes:
     """Which cells count two or more over all windows of docs, as bits."""
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             yield marks(np.concatenate(_cells(_windows(utf8(column(batch, text_col)), size)[0])))
 
     return merge(docs.select(text_col).mapInArrow(marked, MARKS), ROW_BITS + 1, least=2)
@@ -82,7 +82,7 @@ def repeated_runs(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_
     sketch = build_sketch(docs, size, text_col)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             ids = column(batch, id_col).cast(pa.int64()).to_numpy()
             key, anchor, text, start = _windows(utf8(column(batch, text_col)), size)
             twice = np.ones(len(key), bool)
@@ -148,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, id_col: str = "doc
     both = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(runs, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             n, gone, kept = [], [], []
             for text, runs in zip(utf8(column(batch, "text")), column(batch, "runs"), strict=True):
                 words, left, at = text.split(), [], 0

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from .arrays import column
+from .arrays import bounded, column
 from .pretokens import PretokenEncoder
 
 
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024, id_col
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PretokenEncoder(tokenizer_json)
-        for batch in batches:
+        for batch in bounded(batches, text_col, 16 << 20):
             texts = column(batch, text_col)
             n = encoder.count(texts)
             n_bytes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .arrays import column, starts_of
+from .arrays import bounded, column, starts_of
 from .pretokens import PretokenEncoder
 from .wavelet import WaveletMatrix
 
@@ -35,7 +35,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, first = PretokenEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in bounded(batches, text_col, 24 << 20):
             ids, n = encoder.encode(column(batch, text_col))
             ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
             names, ends, at = column(batch, id_col).cast(pa.int64()), np.cumsum(n), 0

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from .arrays import column, gather_runs, starts_of, sum_runs
+from .arrays import bounded, column, gather_runs, starts_of, sum_runs
 
 MARKER = "▁"
 #: How much worse than the worst piece a character counts that no piece covers.
@@ -220,7 +220,7 @@ def encode_pieces(docs: DataFrame, model_file: bytes, ranks: bool = True, id_col
         model = UnigramModel(model_file, ranks)
         is_byte = np.zeros(len(model.scores), bool)
         is_byte[model.byte_ids] = True
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             texts = column(batch, text_col)
             ids, n = model.encode(texts)
             same = [(t or b"") == d for t, d in zip(texts.cast(pa.large_binary()).to_pylist(), model.decode(ids, n), strict=True)]
