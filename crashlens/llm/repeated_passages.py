@@ -1,9 +1,9 @@
 """Remove passages that an earlier document already has, word for word.
 
 Every window of 50 words is looked at. Counting all of them exactly would shuffle each, so a
-count-min sketch goes first: every task marks the cells of its windows, the tasks' sketches are
-added up, and only windows whose cells all count two or more can be repeated. These are grouped
-exactly. The sketch can overestimate but never underestimate, so no repeated window is lost; with
+count-min sketch goes first. A window occurs at most as often as any half of it, so every task marks
+the cells of its half windows, the tasks' sketches are added up, and only windows with two or more
+in all cells of their halves can be repeated. These are grouped exactly. The sketch can overestimate but never underestimate, so no repeated window is lost; with
 more windows than cells it merely lets more of them through.
 """
 
@@ -25,30 +25,34 @@ ROW_BITS = 28
 _ANCHOR = 8  # words whose least hash decides where a window is grouped
 
 
-def _windows(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each window: its hash, its anchor, the number of its text and the word where it starts."""
-    words, n = word_hashes(texts)
+def _windows(words: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window: its hash, its anchor, the number of its text, the word where it starts there, and its place among all words."""
     hashes = run_hashes(words, size)
     inside = np.repeat(np.arange(len(n)), np.maximum(n - size + 1, 0))
     start = np.arange(len(inside)) - np.repeat(starts_of(np.maximum(n - size + 1, 0)), np.maximum(n - size + 1, 0)) if len(inside) else inside
     at = starts_of(n)[inside] + start if len(inside) else inside
     gram = min(_ANCHOR, size)
     anchors = least_of_runs(run_hashes(words, gram), size - gram + 1) if len(inside) else hashes
-    return hashes[at], anchors[at], inside, start
+    return hashes[at], anchors[at], inside, start, at
+
+
+def _half(size: int) -> int:
+    return -(-size // 2)
 
 
 def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A window's cell in either row of the sketch."""
+    """A half window's cell in either row of the sketch."""
     mask = np.uint64((1 << ROW_BITS) - 1)
     return (hashes & mask).astype(np.uint32), ((hashes >> np.uint64(32)) & mask).astype(np.uint32) | np.uint32(1 << ROW_BITS)
 
 
 def build_sketch(docs: DataFrame, size: int, text_col: str) -> bytes:
-    """Which cells count two or more over all windows of docs, as bits."""
+    """Which cells count two or more over all half windows of docs, as bits."""
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text_col):
-            yield marks(np.concatenate(_cells(_windows(utf8(column(batch, text_col)), size)[0])))
+            words, n = word_hashes(utf8(column(batch, text_col)))
+            yield marks(np.concatenate(_cells(run_hashes(words[np.repeat(n >= size, n)], _half(size)))))
 
     return merge(docs.select(text_col).mapInArrow(marked, MARKS), ROW_BITS + 1, least=2)
 
@@ -84,10 +88,12 @@ def repeated_runs(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text_col):
             ids = column(batch, id_col).cast(pa.int64()).to_numpy()
-            key, anchor, text, start = _windows(utf8(column(batch, text_col)), size)
-            twice = np.ones(len(key), bool)
-            for cells in _cells(key):
-                twice &= is_set(sketch, cells)
+            words, n = word_hashes(utf8(column(batch, text_col)))
+            key, anchor, text, start, at = _windows(words, n, size)
+            halves, twice = run_hashes(words, half := _half(size)), np.ones(len(key), bool)
+            for offset in {0, (size - half) // 2, size - half}:
+                for cells in _cells(halves):
+                    twice &= is_set(sketch, cells[at + offset])
             key, anchor, text, start = (x[twice] for x in (key, anchor, text, start))
             doc = ids[text]
             # What this batch alone can tell need not be sent, so many copies become few rows.
