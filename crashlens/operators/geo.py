@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def kernel_density(df: DataFrame, cell_deg: float = 0.1, bandwidth_cells: float
     cells within ``radius_cells`` with Gaussian weights of standard deviation
     ``bandwidth_cells`` and the contributions are summed per cell.  The work grows with the
     number of occupied cells times (2r + 1)^2, not with the number of points.  ``density`` is
-    the estimated share of points per square degree, so it integrates to about 1.
+    the estimated share of points per square degree, so it integrates to 1.
     """
     counts = grid_density(df, cell_deg, (), lng, lat)
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -54,8 +56,9 @@ def kernel_density(df: DataFrame, cell_deg: float = 0.1, bandwidth_cells: float
         (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
         (F.col("n") * F.exp(-(F.col("o.dx") ** 2 + F.col("o.dy") ** 2) / F.lit(2 * h * h))).alias("w"),
     )
-    import math
-    norm = 1.0 / (2 * math.pi * h * h) / max(total, 1) / (cell_deg * cell_deg)
+    weights = sum(math.exp(-(dx * dx + dy * dy) / (2 * h * h))
+                  for dx in range(-r, r + 1) for dy in range(-r, r + 1) if dx * dx + dy * dy <= r * r)
+    norm = 1.0 / weights / max(total, 1) / (cell_deg * cell_deg)
     c = float(cell_deg)
     return spread.groupBy("cell_x", "cell_y").agg(F.sum("w").alias("_w")).select(
         "cell_x", "cell_y",

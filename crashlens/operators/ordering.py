@@ -31,16 +31,18 @@ _ID_BITS = 33
 _LOCAL_MASK = (1 << _ID_BITS) - 1
 # Rows per bucket of the neighbour window; each bucket is sorted within one task.
 DEFAULT_BUCKET_ROWS = 1 << 18
+# Rows per range of the global numbering.
+RANGE_ROWS = 4_000_000
 
 
 def _range_count(df: DataFrame, num_ranges: int | None) -> int:
-    """Ranges for the numbering sort: as many as the input has partitions (so each range holds
-    about one input split's rows and grows with the data), and at least the shuffle width."""
+    """Ranges for the numbering sort: one for each RANGE_ROWS rows, and for small inputs as many as
+    keep the shuffle's tasks busy. The input's own partitions have no say."""
     if num_ranges:
         return int(num_ranges)
-    conf = df.sparkSession.conf
-    width = int(conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, width, df.rdd.getNumPartitions())
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = df.count()
+    return max(1, -(-rows // RANGE_ROWS), min(width, -(-rows // 10_000)))
 
 
 def with_global_position(

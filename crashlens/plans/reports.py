@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.missing import is_floating, present_count
+from crashlens.functions.missing import is_floating, is_present, present_count
 from crashlens.functions.text import category_key
 from crashlens.operators.distribution import exact_quantiles_by_rank
 from crashlens.operators.filters import drop_sparse_rows
@@ -223,3 +226,34 @@ SELECT condition, Sunrise_Sunset, count(*) AS n,
   100.0 * count(*) FILTER (WHERE Severity IN (3, 4)) / count(*) AS pct_3_or_4
 FROM k WHERE condition IS NOT NULL AND Sunrise_Sunset IS NOT NULL GROUP BY 1, 2
 """
+
+
+_WEATHER_COLUMNS = ["Weather_Timestamp", "Temperature_F", "Wind_Chill_F", "Humidity_pct", "Pressure_in",
+                    "Visibility_mi", "Wind_Direction", "Wind_Speed_mph", "Precipitation_in", "Weather_Condition"]
+
+
+def weather_station_outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and start month: reports (one per ID), how many lack all ten weather values, and
+    their percentage, to locate station outages before cleaning.  Reports without a state are left out."""
+    df = reports(spark, tables_dir)
+    blank = ~reduce(or_, [is_present(f.name, f.dataType) for f in df.schema if f.name in _WEATHER_COLUMNS])
+    month = F.trunc(F.col("Start_Time").cast("date"), "month")
+    rows = df.where(F.col("State").isNotNull()).select(KEY, "State", month.alias("month_start"), blank.alias("blank"))
+    return rows.distinct().groupBy("State", "month_start").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if("blank").alias("outages"),
+    ).withColumn("outage_pct", 100.0 * F.col("outages") / F.col("reports"))
+
+
+WEATHER_STATION_OUTAGE_REPORT_SQL = """
+WITH one AS (
+  SELECT DISTINCT ID, State, CAST(date_trunc('month', Start_Time) AS DATE) AS month_start,
+    Weather_Timestamp IS NULL AND Wind_Direction IS NULL AND Weather_Condition IS NULL
+    AND coalesce(isnan(Temperature_F), true) AND coalesce(isnan(Wind_Chill_F), true)
+    AND coalesce(isnan(Humidity_pct), true) AND coalesce(isnan(Pressure_in), true)
+    AND coalesce(isnan(Visibility_mi), true) AND coalesce(isnan(Wind_Speed_mph), true)
+    AND coalesce(isnan(Precipitation_in), true) AS blank
+  FROM accident_reports WHERE State IS NOT NULL)
+SELECT State, month_start, count(*) AS reports, count(*) FILTER (blank) AS outages,
+  100.0 * count(*) FILTER (blank) / count(*) AS outage_pct
+FROM one GROUP BY State, month_start
+"""

@@ -44,15 +44,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/crashlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def _file_status(spark: SparkSession, path: str):
+    """The path and its file system, asked through Hadoop so that any store works."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target, system = _file_status(spark, path)
+    return bool(system.getFileStatus(target).isDirectory())
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path; remote stores need no parent folders."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path).rstrip("/")) or "/", exist_ok=True)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target, system = _file_status(spark, path)
+    return bool(system.exists(target))

@@ -24,10 +24,10 @@ HEADER = ",".join(RAW_COLUMNS)
 _FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 # Accepted text forms per type.
-_INT = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
-_BOOL = r"^(True|False)$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+_BOOL = r"^(True|False)\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 @dataclass
@@ -58,11 +58,11 @@ def _code(name: str, dtype: T.DataType) -> str:
 _FIELD_CHECK = (
     "forall(zip_with(_f, array(" + ", ".join(f"'{_code(n, t)}'" for n, t in RAW_FIELDS) + "), (x, c) -> "
     "CASE WHEN x IS NULL THEN c IN ('s', 'i', 'd', 'b', 't') "
-    f"WHEN c IN ('i', 'V') THEN x RLIKE '{_INT}' AND try_cast(x AS INT) IS NOT NULL "
+    f"WHEN c IN ('i', 'V') THEN x RLIKE r'{_INT}' AND try_cast(x AS INT) IS NOT NULL "
     "AND (c = 'i' OR try_cast(x AS INT) BETWEEN 1 AND 4) "
-    f"WHEN c = 'd' THEN x RLIKE '{_DOUBLE}' AND try_cast(x AS DOUBLE) IS NOT NULL "
-    f"WHEN c = 'b' THEN x RLIKE '{_BOOL}' "
-    f"WHEN c IN ('t', 'T') THEN x RLIKE '{_TIMESTAMP}' AND try_cast(x AS TIMESTAMP_NTZ) IS NOT NULL "
+    f"WHEN c = 'd' THEN x RLIKE r'{_DOUBLE}' AND try_cast(x AS DOUBLE) IS NOT NULL "
+    f"WHEN c = 'b' THEN x RLIKE r'{_BOOL}' "
+    f"WHEN c IN ('t', 'T') THEN x RLIKE r'{_TIMESTAMP}' AND try_cast(x AS TIMESTAMP_NTZ) IS NOT NULL "
     "ELSE true END), ok -> ok)"
 )
 
@@ -75,9 +75,8 @@ def parse_report_lines(lines: DataFrame) -> ParsedLines:
     keeps the plan small: the field array is referenced once by the check, so the split runs
     only a few times per line however many fields there are.
     """
-    text = F.regexp_replace(
-        F.when(F.startswith(F.col("line"), F.lit("\ufeff")), F.expr("substring(line, 2)")).otherwise(F.col("line")),
-        "\r$", "")
+    text = F.when(F.startswith(F.col("line"), F.lit("\ufeff")), F.expr("substring(line, 2)")).otherwise(F.col("line"))
+    text = F.when(F.endswith(text, F.lit("\r")), F.left(text, F.length(text) - 1)).otherwise(text)
     staged = lines.withColumn("_text", text).where(
         (F.col("_text") != "") & (F.col("_text") != F.lit(HEADER)))
     split = staged.select(
@@ -89,7 +88,7 @@ def parse_report_lines(lines: DataFrame) -> ParsedLines:
         ((F.array_join("_whole", "") == F.col("_prefixed")) & (F.size("_whole") == len(RAW_FIELDS))).alias("_shape"),
         F.expr(
             "transform(_whole, x -> CASE WHEN substring(x, 2, 1) = '\"' "
-            "THEN replace(substring(x, 3, length(x) - 3), '\"\"', '\"') "
+            "THEN nullif(replace(substring(x, 3, length(x) - 3), '\"\"', '\"'), '') "
             "WHEN length(x) > 1 THEN substring(x, 2) END)"
         ).alias("_f"),
     )

@@ -14,15 +14,13 @@ def sized_write(df: DataFrame, path: str, rows_per_file: int) -> None:
     """Write ``df`` as Parquet with at most ``rows_per_file`` rows in any file.
 
     The cap is enforced by the writer (``maxRecordsPerFile``), so no row count is needed up
-    front and no extra pass over the data is made.  A ``rebalance`` hint lets adaptive
-    execution even out the write tasks without forcing a fixed number of partitions, so small
-    and empty inputs work too: an empty input still writes a readable, empty table.
+    front and no extra pass over the data is made.  Rows are written where they are, without
+    a shuffle. An empty input still writes a readable, empty table.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be positive")
     (
-        df.hint("rebalance")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("maxRecordsPerFile", int(rows_per_file))
         .parquet(path)
     )

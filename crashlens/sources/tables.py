@@ -37,8 +37,11 @@ def csv_scan(
         .option("mode", "PERMISSIVE")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("nanValue", "NaN")
+        .option("escape", '"')
     )
     if schema is None:
-        return reader.option("inferSchema", "true").option(
+        found = reader.option("inferSchema", "true").option(
             "preferDate", "false").option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
+        zoned = [f.name for f in found.schema if isinstance(f.dataType, T.TimestampType)]
+        return found.withColumns({name: found[name].cast("timestamp_ntz") for name in zoned})
     return reader.schema(schema).csv(path)

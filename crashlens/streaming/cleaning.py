@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.missing import all_present
 from crashlens.operators.filters import drop_sparse_rows, select_columns
 from crashlens.operators.ordering import offset_fill
-from crashlens.schema import CLEANED_COLUMNS, FILL_OFFSET, KEY, MIN_PRESENT_VALUES, REQUIRED_READINGS
+from crashlens.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FILL_OFFSET, KEY, MIN_PRESENT_VALUES, REQUIRED_READINGS
+from crashlens.session import path_exists
 
 BUCKET = "id_prefix"
 BATCH = "batch_id"
@@ -38,28 +39,27 @@ _MAX_PREFIX = 24
 
 
 def choose_prefix_len(kept: DataFrame, target_rows: int = TARGET_BUCKET_ROWS) -> int:
-    """The longest ID prefix whose distinct values leave about ``target_rows`` rows per bucket,
-    estimated in one pass over the first batch."""
+    """The shortest ID prefix with as many distinct values as leave about ``target_rows`` rows per
+    bucket, estimated in one pass over the first batch. A tiny first batch gives few buckets."""
     counts = kept.agg(F.count(F.lit(1)), *[
         F.approx_count_distinct(F.substring(KEY, 1, n)) for n in range(1, _MAX_PREFIX + 1)]).first()
     rows, distinct = counts[0], list(counts[1:])
     allowed = max(1, rows // max(1, target_rows))
-    best = 1
+    best, most = 1, 1
     for n, d in enumerate(distinct, start=1):
-        if d <= allowed:
-            best = n
+        if most < d <= allowed:
+            best, most = n, d
     return best
 
 
 def _prefix_len(spark: SparkSession, state: str, kept: DataFrame, prefix_len: int | None) -> int:
     """The bucket prefix length fixed for this state folder (chosen once, then read back)."""
     layout = f"{state}/layout"
-    try:
+    if path_exists(spark, f"{layout}/_SUCCESS"):
         return int(spark.read.parquet(layout).first()[0])
-    except Exception:
-        chosen = int(prefix_len) if prefix_len else choose_prefix_len(kept)
-        spark.createDataFrame([(chosen,)], "prefix_len int").write.mode("overwrite").parquet(layout)
-        return chosen
+    chosen = int(prefix_len) if prefix_len else choose_prefix_len(kept)
+    spark.createDataFrame([(chosen,)], "prefix_len int").write.mode("overwrite").parquet(layout)
+    return chosen
 
 
 def _spans(buckets: list[tuple[str, int]], touched: set[str], offset: int) -> list[tuple[int, int, int, int]]:
@@ -130,4 +130,7 @@ def update_cleaned(batch: DataFrame, batch_id: int, state: str, prefix_len: int
 
 def cleaned_view(spark: SparkSession, state: str) -> DataFrame:
     """The current cleaned table: filled rows that pass the final drop, in the 31 columns."""
-    return spark.read.parquet(f"{state}/filled").where(F.col(SURVIVES)).select(*CLEANED_COLUMNS)
+    filled = f"{state}/filled"
+    if not path_exists(spark, filled):  # no report has passed the threshold yet
+        return spark.createDataFrame([], CLEANED_SCHEMA)
+    return spark.read.parquet(filled).where(F.col(SURVIVES)).select(*CLEANED_COLUMNS)

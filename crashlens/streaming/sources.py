@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
+from crashlens.session import is_folder
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -31,8 +33,11 @@ def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, file_
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``<tables_dir>/<name>.parquet`` read as a stream of its files."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    """The table ``<tables_dir>/<name>.parquet``, one file or a folder of files, read as a stream."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return stream_parquet(spark, path, schema, None, max_files_per_trigger)
     return stream_parquet(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
 
 

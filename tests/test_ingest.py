@@ -45,3 +45,28 @@ def test_ingest_handles_made_up_edge_lines(spark, scratch_dir):
     assert len(g) == 1 and g[0].Description == 'Crash, "big" one' and g[0].Zipcode == "01234"
     assert g[0].End_Time is None and g[0].Weather_Timestamp.microsecond == 500000
     assert sorted(r.line_no for r in bad.collect()) == [4, 5]
+
+
+def test_quoted_empty_fields_and_stray_carriage_returns(spark, scratch_dir):
+    # made-up lines: quoted empty fields count as empty, and only one trailing \r is cut
+    def line(**fields):
+        row = {"ID": "A-1", "Severity": "2", "Start_Time": "2020-01-01 10:00:00"} | fields
+        return ",".join(row.get(name, "") for name in RAW_SCHEMA.names)
+
+    texts = [line(City='""', End_Time='""', Temperature_F='""'), line(ID='""'), line(Start_Time='""'),
+             line(Bump="True\r"), line(Astronomical_Twilight="Day") + "\r\r", line(Astronomical_Twilight="Day") + "\r"]
+    lines = spark.createDataFrame([("f", k, t) for k, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+    out = os.path.join(scratch_dir, "ingest-empty")
+    good, bad = ingest_lines(lines, out, out + "_q")
+    assert sorted(r.line_no for r in bad.collect()) == [1, 2, 3]
+    assert good.where("City is null and End_Time is null and Temperature_F is null").count() == 3
+    assert {r[0] for r in good.select("Astronomical_Twilight").collect()} == {None, "Day\r", "Day"}
+
+
+def test_csv_files_keep_quotes_and_wall_clock_times(spark, scratch_dir):
+    from crashlens.sources.tables import csv_scan
+    path = os.path.join(scratch_dir, "quotes.csv")
+    with open(path, "w") as file:  # made-up row: doubled quotes, and a quoted text that ends in a backslash
+        file.write('a,b,t\n"say ""hi"", \\",2,2020-01-01 10:00:00\n')
+    row = csv_scan(spark, path, schema=None)
+    assert dict(row.dtypes)["t"] == "timestamp_ntz" and row.first()["a"] == 'say "hi", \\' and row.first()["b"] == 2

@@ -31,6 +31,7 @@ CASES = [
     (cl.prepare_accident_stages, cl.PREPARE_ACCIDENT_STAGES_SQL),
     (rp.report_duplicate_summary, rp.REPORT_DUPLICATE_SUMMARY_SQL),
     (rp.repeated_report_rows, rp.REPEATED_REPORT_ROWS_SQL),
+    (rp.weather_station_outage_report, rp.WEATHER_STATION_OUTAGE_REPORT_SQL),
     (rp.present_value_histogram, rp.PRESENT_VALUE_HISTOGRAM_SQL),
     (rp.column_null_profile, rp.COLUMN_NULL_PROFILE_SQL),
     (rp.accident_duration_by_severity, rp.ACCIDENT_DURATION_BY_SEVERITY_SQL),

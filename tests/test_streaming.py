@@ -106,3 +106,30 @@ def test_stream_scoring_equals_batch(spark):
 
     records, sink = _two_waves(spark, path, run, F.col("ID"))
     assert _bag(spark.read.parquet(sink)) == _bag(score_records(fixed, time_features(records)))
+
+
+def test_streams_read_a_file_and_a_folder_of_files(spark, scratch_dir):
+    from crashlens.streaming.sources import stream_table
+    tables = os.path.join(scratch_dir, "folder-tables")
+    scores = spark.read.parquet(os.path.join(_dir("sf0.001"), "severity_scores.parquet"))
+    scores.repartition(3).write.parquet(os.path.join(tables, "severity_scores.parquet"))
+    for source in (tables, _dir("sf0.001")):
+        assert _bag(jobs.stream_model_scorecard(spark, source)) == _bag(scorecard(scores))
+        stream = stream_table(spark, source, "severity_scores")
+        assert stream.isStreaming and stream.schema == scores.schema
+
+
+def test_stream_clean_starts_with_no_or_one_kept_report(spark):
+    from crashlens.streaming.cleaning import choose_prefix_len, cleaned_view, update_cleaned
+    reports = spark.read.parquet(os.path.join(_dir("odd"), "accident_reports.parquet"))
+    state = tempfile.mkdtemp(prefix="clean-") + "/state"
+    update_cleaned(reports.limit(0), 0, state)
+    assert cleaned_view(spark, state).count() == 0
+    update_cleaned(reports, 1, state)
+    assert _bag(cleaned_view(spark, state)) == _bag(clean_rows(reports))
+    assert choose_prefix_len(reports.limit(1)) == 1
+
+
+def test_numbering_ranges_follow_rows_not_partitions(spark):
+    from crashlens.operators.ordering import _range_count
+    assert _range_count(spark.range(50_000, numPartitions=1), None) == _range_count(spark.range(50_000, numPartitions=90), None) == 5
