@@ -220,7 +220,7 @@ def encode_pieces(docs: DataFrame, model_file: bytes, ranks: bool = True, id_col
         model = UnigramModel(model_file, ranks)
         is_byte = np.zeros(len(model.scores), bool)
         is_byte[model.byte_ids] = True
-        for batch in bounded(batches, text_col):
+        for batch in bounded(batches, text_col, 2 << 20):  # a byte of text takes some 100 bytes here
             texts = column(batch, text_col)
             ids, n = model.encode(texts)
             same = [(t or b"") == d for t, d in zip(texts.cast(pa.large_binary()).to_pylist(), model.decode(ids, n), strict=True)]
