@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.session import fresh_folder
+from crashlens.session import scratch_folder
 
 POSITION = "_pos"
 _TIE = "_tie"
@@ -55,7 +55,8 @@ def with_global_position(
 
     The range-sorted rows are written once as Parquet under the session's checkpoint folder
     and read back, which fixes the sampled range boundaries, cuts the lineage and keeps later
-    reads columnar.  Only one row per range (its size) reaches the driver.
+    reads columnar.  Only one row per range (its size) reaches the driver.  Jobs that write their
+    result delete the copy with ``session.releasing_scratch``.
     """
     spark = df.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
@@ -66,7 +67,7 @@ def with_global_position(
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
         .drop(_TIE)
     )
-    folder = fresh_folder(spark, "positions")
+    folder = scratch_folder(spark, "positions")
     ranged.write.parquet(folder)
     stored = spark.read.parquet(folder)
     sizes = sorted(

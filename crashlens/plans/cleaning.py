@@ -31,7 +31,7 @@ from crashlens.schema import (
     ROWS_PER_FILE,
     TIMESTAMP_COLUMNS,
 )
-from crashlens.session import fresh_folder
+from crashlens.session import fresh_folder, releasing_scratch
 from crashlens.sources.sinks import parquet_sink, sized_write
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output: str, rows_per_file
     report = spark.read.parquet(report_output)
     r = report.first()
     log.info("raw reports: total=%s distinct=%s duplicates=%s", r["total"], r["distinct"], r["duplicates"])
-    sized_write(clean_rows(raw, min_present, offset), output, rows_per_file)
+    with releasing_scratch(spark):
+        sized_write(clean_rows(raw, min_present, offset), output, rows_per_file)
     return CleanResult(spark.read.parquet(output), report, output, report_output)
 
 

@@ -422,7 +422,8 @@ def weather_box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The individual readings beyond the box-plot fences, one row per (record, measure)."""
     values = long_values(records(spark, tables_dir).where(F.col("Severity").isNotNull()),
                          ["ID", "Severity"], BOX_MEASURES)
-    stats = box_stats(values.drop("ID"), ["Severity", "measure"])
+    # One row per severity and measure, so the readings themselves need no shuffle.
+    stats = F.broadcast(box_stats(values.drop("ID"), ["Severity", "measure"]))
     return box_outliers(values, ["Severity", "measure"], stats=stats).select("ID", "Severity", "measure", "value")
 
 

@@ -30,8 +30,10 @@ from crashlens.operators.filters import cast_label, complete_cases
 from crashlens.operators.metrics import classification_metrics, regression_metrics
 from crashlens.operators.sampling import bernoulli_sample, train_test_split
 from crashlens.plans.cleaning import time_features
-from crashlens.plans.common import records
+from crashlens.plans.common import RECORDS, records
 from crashlens.schema import INDEXED_STRING_COLUMNS, KEY, LABEL, REGRESSION_FEATURES
+from crashlens.session import path_version
+from crashlens.sources.tables import table_path
 
 SEED = 42
 
@@ -110,12 +112,14 @@ _FITTED: dict[tuple, PipelineModel] = {}
 
 def fit_gbt(spark: SparkSession, tables_dir: str, max_iter: int = 100, fraction: float = 0.5,
             seed: int = SEED) -> tuple[PipelineModel, Prepared]:
-    """Fit the boosted-tree severity model on the training rows, once per application and input,
-    so the evaluation, batch scoring and streaming scoring jobs share one model."""
+    """Fit the boosted-tree severity model on the training rows, once per application and state
+    of the table, so the evaluation, batch scoring and streaming scoring jobs share one model.
+    After the table has changed, the next call fits a new one."""
     rows = regression_rows(spark, tables_dir, fraction, seed)
-    key = ("gbt", spark.sparkContext.applicationId, tables_dir, max_iter, fraction, seed)
+    version = path_version(spark, table_path(tables_dir, RECORDS))
+    key = (spark.sparkContext.applicationId, tables_dir, version, max_iter, fraction, seed)
     if key not in _FITTED:
-        train = rows.train.persist()
+        train = rows.train.select(LABEL, *REGRESSION_FEATURES).persist()
         _FITTED[key] = gbt_pipeline(max_iter, seed).fit(train)
         train.unpersist()
     return _FITTED[key], rows
@@ -159,7 +163,7 @@ def pca_linear_severity_model(spark: SparkSession, tables_dir: str, k: int = 9,
                               seed: int = SEED) -> DataFrame:
     """PCA (k axes, unscaled, from training rows) then least squares; RMSE and MAE on held-out rows."""
     rows = regression_rows(spark, tables_dir, fraction, seed)
-    train = rows.train.persist()
+    train = rows.train.select(LABEL, *REGRESSION_FEATURES).persist()
     model = pca_linear_pipeline(k).fit(train)
     train.unpersist()
     return _test_errors(model, rows.test)

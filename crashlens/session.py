@@ -10,10 +10,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders of intermediate copies made inside the current ``releasing_scratch`` block.
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,6 +49,31 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/crashlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for an intermediate copy, deleted when an enclosing ``releasing_scratch``
+    ends. Without one it stays, as a lazily returned result may still read it."""
+    folder = fresh_folder(spark, purpose)
+    made = _SCRATCH.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the intermediate copies made inside it. Results that
+    depend on them must be written before."""
+    made: list[str] = []
+    token = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for folder in made:
+            target, system = _file_status(spark, folder)
+            system.delete(target, True)
+
+
 def _file_status(spark: SparkSession, path: str):
     """The path and its file system, asked through Hadoop so that any store works."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,3 +88,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def path_exists(spark: SparkSession, path: str) -> bool:
     target, system = _file_status(spark, path)
     return bool(system.exists(target))
+
+
+def path_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size in bytes and time of the last change of a file or folder."""
+    target, system = _file_status(spark, path)
+    return system.getContentSummary(target).getLength(), system.getFileStatus(target).getModificationTime()

@@ -28,7 +28,7 @@ from crashlens.functions.missing import all_present
 from crashlens.operators.filters import drop_sparse_rows, select_columns
 from crashlens.operators.ordering import offset_fill
 from crashlens.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FILL_OFFSET, KEY, MIN_PRESENT_VALUES, REQUIRED_READINGS
-from crashlens.session import path_exists
+from crashlens.session import path_exists, releasing_scratch
 
 BUCKET = "id_prefix"
 BATCH = "batch_id"
@@ -121,11 +121,12 @@ def update_cleaned(batch: DataFrame, batch_id: int, state: str, prefix_len: int
     rebuild = sorted({buckets[i][0] for lo, hi, _, _ in spans for i in range(lo, hi + 1)})
     context = sorted({buckets[i][0] for _, _, clo, chi in spans for i in range(clo, chi + 1)})
     rows = spark.read.parquet(kept_path).where(F.col(BUCKET).isin(context)).drop(BATCH)
-    filled = offset_fill(rows.select(*CLEANED_COLUMNS, BUCKET), [KEY], offset, exclude=[BUCKET])
-    out = filled.where(F.col(BUCKET).isin(rebuild)).withColumn(
-        SURVIVES, all_present(filled, REQUIRED_READINGS))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-     .parquet(filled_path))
+    with releasing_scratch(spark):
+        filled = offset_fill(rows.select(*CLEANED_COLUMNS, BUCKET), [KEY], offset, exclude=[BUCKET])
+        out = filled.where(F.col(BUCKET).isin(rebuild)).withColumn(
+            SURVIVES, all_present(filled, REQUIRED_READINGS))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+         .parquet(filled_path))
 
 
 def cleaned_view(spark: SparkSession, state: str) -> DataFrame:

@@ -2,8 +2,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from crashlens.operators.features import typed_feature_stages
 from crashlens.plans import models as md
 from crashlens.schema import REGRESSION_FEATURES
 from tests.conftest import sf_dir
@@ -96,3 +98,61 @@ def test_gbt_errors_and_repeatable_scoring(spark):
     eligible = md.transformed_records(spark, d).dropna(subset=REGRESSION_FEATURES)
     assert len(a) == eligible.where(~F.isnan("Temperature_F") & ~F.isnan("Visibility_mi")
                                     & ~F.isnan("Pressure_in")).count()
+
+
+def _made_up_records(spark, shuffled=False):
+    """Records made up for the test: severity follows visibility, or nothing if shuffled."""
+    draw = lambda name: F.pmod(F.xxhash64("ID", F.lit(name)), F.lit(1000)) / 1000.0
+    df = spark.range(3000).select(F.concat(F.lit("A-"), F.col("id").cast("string")).alias("ID"))
+    df = df.withColumns({c: draw(c) for c in REGRESSION_FEATURES})
+    cause = draw("other") if shuffled else F.col("Visibility_mi")
+    severity = F.when(cause < 0.3, 4).when(cause < 0.6, 3).otherwise(2)
+    return df.withColumns({"Severity": severity, "Side": F.when(draw("side") < 0.5, "L").otherwise("R")})
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_forest_beats_majority_only_if_there_is_something_to_learn(spark, shuffled):
+    rows = md.prepare_model_rows(_made_up_records(spark, shuffled), 1.0)
+    scored = md.forest_pipeline(rows.train.schema).fit(rows.train).transform(rows.test)
+    right, majority = scored.agg(F.avg((F.col("prediction") == F.col("Severity")).cast("int")),
+                                 F.avg((F.col("Severity") == 2).cast("int"))).first()
+    assert (right > majority + 0.3) is not shuffled
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_boosted_trees_beat_mean_only_if_there_is_something_to_learn(spark, shuffled):
+    rows = md.prepare_model_rows(_made_up_records(spark, shuffled), 1.0, label_double=True)
+    scored = md.gbt_pipeline(max_iter=5).fit(rows.train).transform(rows.test)
+    squared, variance = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("Severity"), 2)), F.var_pop("Severity")).first()
+    assert (squared < 0.5 * variance) is not shuffled
+
+
+def test_category_unseen_in_training_encodes_as_zeros(spark):
+    train = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0), ("c", 1.0)], "k string, x double")
+    fitted = Pipeline(stages=typed_feature_stages(train.schema, exclude=set())).fit(train)
+    new = fitted.transform(spark.createDataFrame([("new", 7.0)], "k string, x double")).first()
+    assert list(new.features.toArray()) == [0.0, 0.0, 0.0, 7.0]
+
+
+def test_changed_table_gives_new_model(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "changing", "accident_records.parquet")
+    table = spark.read.parquet(os.path.join(sf_dir("0.001"), "accident_records.parquet"))
+    table.write.parquet(path)
+    fit = lambda: md.fit_gbt(spark, os.path.dirname(path), max_iter=1)[0]
+    first = fit()
+    assert fit() is first
+    table.write.mode("append").parquet(path)
+    assert fit() is not first
+
+
+def test_outliers_join_small_fences_without_shuffling_readings(spark):
+    from crashlens.plans.exploration import weather_box_outliers
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = weather_box_outliers(spark, sf_dir("0.001"))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    top = [line for line in plan.splitlines() if "Join" in line][0]
+    assert "BroadcastHashJoin" in top

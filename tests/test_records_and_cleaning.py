@@ -150,3 +150,13 @@ def test_samples_do_not_depend_on_partitioning(spark):
         assert Counter(r.ID for r in fn(one).collect()) == Counter(r.ID for r in fn(many).collect())
     a = {(r.ID, r.split_set) for r in train_test_split(one, "ID").collect()}
     assert a == {(r.ID, r.split_set) for r in train_test_split(many, "ID").collect()}
+
+
+def test_cleaning_leaves_no_intermediate_copies(spark):
+    from crashlens.plans.cleaning import clean_accidents
+    from crashlens.session import _file_status, checkpoint_root
+    target, system = _file_status(spark, checkpoint_root(spark).rstrip("/") + "/crashlens/positions-*")
+    copies = lambda: {s.getPath().toString() for s in system.globStatus(target) or []}
+    before = copies()
+    assert clean_accidents(spark, sf_dir("0.001")).count() > 0
+    assert copies() == before
