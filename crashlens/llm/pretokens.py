@@ -3,12 +3,14 @@
 A byte-level BPE tokenizer first cuts a text into pre-tokens (a word with the space before it, a
 number, a run of signs) and then merges the bytes of each alone, so equal pre-tokens always give
 equal ids. Natural text repeats its words: looking at distinct pre-tokens only saves most of the
-merging, and the result is the library's own, id for id.
+merging, and the result is the library's own, id for id. Words are remembered from batch to batch,
+and from task to task where Spark keeps its Python workers.
 """
 
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,6 +31,8 @@ _TWO = r"^ ?\p{L}+[^\s\p{L}\p{N}]+$"
 _SIGNS = r"([^\s\p{L}\p{N}]+)$"
 #: The pre-tokens of any other plain word.
 _PRETOKEN = r"('s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s)"
+#: An encoder remembers about so many words, none of them longer than so many bytes.
+_REMEMBERED, _LONGEST = 1_000_000, 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -58,19 +62,43 @@ class PretokenEncoder:
             kind.get("type") == "ByteLevel" and kind.get("use_regex", True) and not kind.get("add_prefix_space")
             and not settings.get("normalizer") and settings["model"]["type"] == "BPE" and not settings["model"].get("dropout")
         )
+        nothing = pa.array([], pa.large_string()), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._remembered = {True: nothing, False: nothing}  # words, their numbers of ids and their ids, if kept
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and the number of ids of each text; a null text has none."""
         words, n_words, codes = self._words(texts)
-        ids, n_ids = self._encode_words(words)
+        ids, n_ids, places = self._look_up(words, keep_ids=True)
+        codes = places[codes]
         per_word = n_ids[codes]
         return gather_runs(ids, starts_of(n_ids), n_ids, codes), sum_runs(per_word, n_words)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text: counts of distinct pre-tokens, summed by their use."""
         words, n_words, codes = self._words(texts)
-        _, n_ids = self._encode_words(words, keep_ids=False)
-        return sum_runs(n_ids[codes], n_words)
+        _, n_ids, places = self._look_up(words, keep_ids=False)
+        return sum_runs(n_ids[places[codes]], n_words)
+
+    def _look_up(self, words: pa.Array, keep_ids: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and numbers of ids of all words known by now, and each given word's place among them.
+
+        Only words that no earlier batch had are encoded.
+        """
+        known, n_known, known_ids = self._remembered[keep_ids]
+        places = pc.index_in(words, value_set=known)
+        new = places.is_null().to_numpy(zero_copy_only=False)
+        places = places.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[new] = len(known) + np.arange(new.sum())
+        new_words = words.filter(pa.array(new))
+        new_ids, n_new = self._encode_words(new_words, keep_ids)
+        short = pc.less_equal(pc.binary_length(new_words), _LONGEST).to_numpy(zero_copy_only=False)
+        latest = new_words.filter(pa.array(short)), n_new[short], new_ids[np.repeat(short, n_new)] if keep_ids else new_ids
+        n_ids, ids = np.concatenate([n_known, n_new]), np.concatenate([known_ids, new_ids])
+        if len(known) + len(latest[0]) > _REMEMBERED:
+            self._remembered[keep_ids] = latest
+        else:
+            self._remembered[keep_ids] = pa.concat_arrays([known, latest[0]]), np.concatenate([n_known, latest[1]]), np.concatenate([known_ids, latest[2]])
+        return ids, n_ids, places
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Distinct words with the space before them, each text's number of words, and their codes."""
@@ -133,3 +161,9 @@ class PretokenEncoder:
             ids[is_plain] = gather_runs(flat, starts_of(n_found), n_found, codes)
             ids[~is_plain] = np.fromiter(chain.from_iterable(others), np.uint32, int(n_others.sum()))
         return ids, n_ids
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_json: str) -> PretokenEncoder:
+    """This process's encoder for a tokenizer file, with the words it remembers."""
+    return PretokenEncoder(tokenizer_json)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from .arrays import bounded, column
-from .pretokens import PretokenEncoder
+from .pretokens import shared_encoder
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -25,7 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 1024, id_col
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PretokenEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         for batch in bounded(batches, text_col, 16 << 20):
             texts = column(batch, text_col)
             n = encoder.count(texts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .arrays import bounded, column, starts_of
-from .pretokens import PretokenEncoder
+from .pretokens import shared_encoder
 from .wavelet import WaveletMatrix
 
 #: A block takes whole documents until it has so many ids.
@@ -34,7 +34,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = PretokenEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, first = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in bounded(batches, text_col, 24 << 20):
             ids, n = encoder.encode(column(batch, text_col))
             ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
