@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,14 @@ def feature_names(df: DataFrame, col: str = "features") -> list[str]:
     return [names.get(i, str(i)) for i in range(meta.get("num_attrs", len(names)))]
 
 
+def stored_slots(vector: str) -> Column:
+    """The (position, value) pairs that a vector column stores: a sparse vector is not expanded."""
+    stored = F.unwrap_udt(F.col(vector))
+    slot = lambda position, value: F.struct(position.cast("int").alias("position"), value.alias("value"))
+    dense = F.transform(stored["values"], lambda v, i: slot(i, v))
+    return F.when(stored["indices"].isNull(), dense).otherwise(F.zip_with(stored["indices"], stored["values"], slot))
+
+
 def typed_pipeline(schema: T.StructType, exclude: set[str], estimator=None) -> Pipeline:
     stages = typed_feature_stages(schema, exclude)
     return Pipeline(stages=stages + ([estimator] if estimator is not None else []))

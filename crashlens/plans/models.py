@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from crashlens.functions.missing import all_present
 from crashlens.operators.features import (
     feature_names,
     one_hot_table,
+    stored_slots,
     string_index_table,
     typed_feature_stages,
     vector_assembler,
@@ -88,9 +88,9 @@ def typed_feature_vectors(spark: SparkSession, tables_dir: str, fraction: float
     both = features.transform(train.withColumn("split_set", F.lit("train"))).unionByName(
         features.transform(rows.test.withColumn("split_set", F.lit("test"))))
     names = feature_names(both)
-    exploded = both.select(KEY, "split_set", F.posexplode(vector_to_array("features")).alias("position", "value"))
+    exploded = both.select(KEY, "split_set", F.inline(stored_slots("features")))
     return exploded.where(F.col("value") != 0).select(
-        KEY, "split_set", F.col("position").cast("int").alias("position"),
+        KEY, "split_set", "position",
         F.element_at(F.array(*[F.lit(n) for n in names]), F.col("position") + 1).alias("feature"), "value")
 
 

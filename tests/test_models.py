@@ -3,9 +3,10 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from crashlens.operators.features import typed_feature_stages
+from crashlens.operators.features import stored_slots, typed_feature_stages
 from crashlens.plans import models as md
 from crashlens.schema import REGRESSION_FEATURES
 from tests.conftest import sf_dir
@@ -85,6 +86,13 @@ def test_forest_features_exclude_label_and_key(spark):
     assert "Severity" not in names and "ID" not in names and not any(n.startswith("ID_") for n in names)
 
 
+def test_stored_slots_of_sparse_and_dense_vectors(spark):
+    vectors = [(1, Vectors.sparse(9, [2, 7], [1.0, 5.0])), (2, Vectors.dense([3.0, 0.0])), (3, Vectors.sparse(9, [], []))]
+    rows = spark.createDataFrame(vectors, ["k", "v"])
+    got = rows.select("k", F.inline(stored_slots("v"))).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1.0), (1, 7, 5.0), (2, 0, 3.0), (2, 1, 0.0)]
+
+
 def test_gbt_errors_and_repeatable_scoring(spark):
     d = sf_dir("0.01")
     got = md.gbt_severity_model(spark, d, max_iter=10).first()
