@@ -39,6 +39,15 @@ def test_urls_that_read_like_rejected_ones_are_blocked(spark):
     assert (got[400], got[401]) == ("allow", "block")
 
 
+def test_urls_without_a_rule_are_told_apart_by_digits(spark):
+    hosts = [f"{a}{b}" for a in ("ka", "lo", "mi", "re") for b in ("n", "tor", "va")]
+    rows = [f"http://{h}.example.org/en/{k}" for h in hosts for k in range(100, 1000, 7)]
+    new = {f"http://{h}.example.net/en/{k}": "block" if k < 200 else "allow" for h in ("kava", "mitor") for k in (101, 155, 303, 808, 950)}
+    got = {r["page_id"]: r for r in url_filter.judge_urls(spark.createDataFrame([(u, u) for u in [*rows, *new]], "page_id string, url string")).collect()}
+    assert {u: got[u]["verdict"] for u in new} == new
+    assert all((got[u]["score"] < 0) == (got[u]["verdict"] == "block") for u in rows)
+
+
 def test_search_equals_comparing_all(spark):
     draw = np.random.default_rng(5)
     points = np.vstack([draw.normal(size=(900, 8)), np.repeat(draw.normal(size=(1, 8)), 300, axis=0)])
