@@ -91,26 +91,44 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max
 
     The words of every occurring window are cut from the text. A document of which they make up more
     than max_coverage is left out whole. All other texts stay as they are, null and empty ones too.
+    Every pass reads the uncut texts, and only the last one cuts, so their number changes nothing.
     """
-    at = docs.columns.index(text_col)
-    for automaton in automata(benchmark, window, max_words):
-
-        def cut(batches: Iterator[pa.RecordBatch], automaton: SuffixAutomaton = automaton) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts, keep, changed = batch.column(at).to_pylist(), [], False
-                for k, text in enumerate(texts):
-                    plain = (text or "").encode()
-                    runs, _ = automaton.scan(words := normal_words(plain))
-                    keep.append(sum(b - a for a, b in runs) <= max_coverage * len(words))
-                    if runs and keep[-1]:
-                        texts[k], changed = _without(plain, runs), True
-                arrays = batch.columns
-                if changed:
-                    arrays[at] = pa.array(texts, batch.schema.field(at).type)
-                yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
-
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    at, passes = docs.columns.index(text_col), list(automata(benchmark, window, max_words))
+    if not passes:
+        return docs
+    runs = "_" + max(docs.columns, key=len)  # longer than any other name, so a new one
+    found = docs.select("*", F.array().cast("array<int>").alias(runs))
+    for automaton in passes[:-1]:
+        found = found.mapInArrow(_cut(automaton, at, None), found.schema)
+    return found.mapInArrow(_cut(passes[-1], at, max_coverage), docs.schema)
+
+
+def _cut(automaton: SuffixAutomaton, at: int, max_coverage: float | None):
+    """Add the automaton's runs to those in the last column or, given max_coverage, cut them all and drop that column."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *arrays, runs = batch.columns
+            kind, runs = runs.type, runs.to_pylist()
+            texts, keep, changed = arrays[at].to_pylist(), [], False
+            for k, text in enumerate(texts):
+                plain = (text or "").encode()
+                new, _ = automaton.scan(words := normal_words(plain))
+                if new:
+                    runs[k] = _merged([*zip(runs[k][::2], runs[k][1::2], strict=True), *new])
+                if max_coverage is not None:
+                    pairs = [*zip(runs[k][::2], runs[k][1::2], strict=True)]
+                    keep.append(sum(b - a for a, b in pairs) <= max_coverage * len(words))
+                    if pairs and keep[-1]:
+                        texts[k], changed = _without(plain, pairs), True
+            if max_coverage is None:
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(runs, kind)], schema=batch.schema)
+                continue
+            if changed:
+                arrays[at] = pa.array(texts, arrays[at].type)
+            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([*batch.schema][:-1])).filter(pa.array(keep, pa.bool_()))
+
+    return cut
 
 
 def _without(text: bytes, runs: list[tuple[int, int]]) -> str:

@@ -122,6 +122,22 @@ def test_passages_of_test_items(spark, docs, no_docs, texts):
     assert decontamination.find_passages(no_docs, benchmark).count() == 0 and decontamination.remove_passages(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_passages_are_removed_alike_in_one_pass_and_in_several(spark):
+    words = [f"w{k}" for k in range(100)]
+    part = lambda a, b: " ".join(words[a:b])
+    items = [part(10, 25), part(20, 32), part(60, 80), " ".join(["x"] * 5 + ["y"] * 5)]
+    texts = {
+        1: (part(0, 100), part(0, 10) + "  " + part(32, 60) + "  " + part(80, 100)),  # the second item overlaps the first
+        2: (part(10, 32) + " " + part(60, 80) + " z" * 36, None),  # more than half, but not by any one item
+        3: ("x " * 5 + part(10, 25) + " y" * 5 + " z" * 20, "x " * 5 + " y" * 5 + " z" * 20),  # the cut joins the words of an item
+    }
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string").coalesce(1)
+    for max_words in (300_000, 1):
+        left = {k: r["text"].split() for k, r in by_id(decontamination.remove_passages(docs, benchmark, max_words=max_words)).items()}
+        assert left == {k: t.split() for k, (_, t) in texts.items() if t}
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs, no_docs, texts):
     sets = {}
     for k, t in texts.items():
