@@ -15,7 +15,7 @@ from crashlens.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    return quality.keep_good(docs, quality.train(docs, read_table(spark, tables_dir, "labels")))
+    return quality.keep_good(docs, quality.train(docs, read_table(spark, tables_dir, "labels")), quality.GOOD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from .arrays import bounded, column, sum_runs
 
+#: Documents that score at least this much are good.
+GOOD = 0.7
+
 _KINDS = np.full(256, 5, np.uint8)  # letters and bytes of letters beyond ASCII
 _KINDS[:128] = 0  # signs
 for _first, _last, _kind in (("0", "9", 1), ("A", "Z", 2), ("a", "z", 5)):

@@ -65,7 +65,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = quality.train(docs, labels, allowed=~held_out)
-    return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

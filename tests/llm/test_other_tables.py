@@ -3,12 +3,14 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crashlens.llm import cover_tree, url_filter
+from crashlens.llm import cover_tree, quality, queries, url_filter
 from crashlens.llm.components import connected_components
 from crashlens.llm.wavelet import WaveletMatrix
+from crashlens.sources.tables import read_table
 
 
 def test_url_rules_and_models(spark):
@@ -83,6 +85,16 @@ def test_wavelet_matrix_access_rank_and_select():
         assert matrix.rank(123_456) == 0
 
 
+def test_pipeline_keeps_the_documents_predicted_good(spark, monkeypatch):
+    tables, n = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), quality.text_features(pa.array(["x"])).shape[1]
+    docs = read_table(spark, tables, "documents")
+    for score in (0.6, 0.8):  # of every text
+        model = quality.QualityModel(np.zeros((n, 1)), np.zeros(1 + n, np.float32), shift=float(np.log(score / (1 - score))))
+        monkeypatch.setattr(quality, "train", lambda *_, model=model, **__: model)
+        good = queries.document_quality(spark, tables).where("predicted = 1").count()
+        assert corpus_pipeline.keep_good_documents(spark, docs, tables).count() == good == (docs.count() if score > 0.7 else 0)
+
+
 def test_pipeline_runs_over_odd_rows(spark):
     got = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert got.where("not round_trip").count() == 0 and 500 < got.count() < 1000
