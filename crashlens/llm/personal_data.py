@@ -30,7 +30,7 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 #: Candidates for the vote: kind and pattern.
 CANDIDATES = (
     ("phone", r"(?<![0-9+(-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9-])"),
-    ("secret", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,200}+=*+(?![A-Za-z0-9+/_-])"),
+    ("secret", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}+=*+(?![A-Za-z0-9+/_-])"),
 )
 CUES = {
     "phone": ("phone", "tel", "call", "fax", "mobile", "telefon", "anruf", "appel", "llame"),

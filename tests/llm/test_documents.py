@@ -191,6 +191,15 @@ def test_personal_data_equals_plain_patterns(docs, no_docs, texts):
     assert personal_data.redact(no_docs).count() == 0
 
 
+def test_secrets_of_any_length_are_redacted(spark):
+    draw = random.Random(5)
+    key = lambda n: "".join(draw.choice("0123abcdef") for _ in range(n))  # made up for the test, opens nothing
+    sizes = [40] * 30 + [200, 201, 3000]
+    rows = [f"token: {key(n)} end" for n in sizes] + ["see the-long-name-of-some-page-here end"] * 30
+    left = by_id(personal_data.redact(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")))
+    assert [left[k]["text"] for k in range(len(rows))] == ["token: <secret> end"] * len(sizes) + rows[len(sizes) :]
+
+
 def test_quality_is_learned_without_bad_examples(spark, no_docs):
     draw = random.Random(3)
     word = lambda: "".join(draw.choice("aeiourstln") for _ in range(draw.randint(2, 9)))
