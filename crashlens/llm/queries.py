@@ -10,7 +10,21 @@ from pyspark.sql import functions as F
 from crashlens.session import fresh_folder
 from crashlens.sources.tables import read_table
 
-from . import cover_tree, decontamination, near_duplicates, personal_data, quality, repeated_passages, token_counts, token_shards, unigram, url_filter
+from . import (
+    cover_tree,
+    decontamination,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    resampling,
+    secrets,
+    token_counts,
+    token_shards,
+    unigram,
+    url_filter,
+    vector_codes,
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -83,3 +97,25 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth vector among all vectors."""
     return cover_tree.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the longer documents, preferring those that read like the test items."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind, and where each span lies."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(personal_data.of_kind("spans", k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as eight bytes, with the error of its code and that of all vectors with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.train_codebooks(vectors)
+    coded = vector_codes.with_label_error(vector_codes.encode(vectors, books))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(books.sha256() if books else None).alias("codebooks_sha256"))
