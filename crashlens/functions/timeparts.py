@@ -10,9 +10,19 @@ def _c(ts: Column | str) -> Column:
     return F.col(ts) if isinstance(ts, str) else ts
 
 
+# The text form of delivered times: date and clock time with up to six digits of a second.
+TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+
+
 def parse_timestamp(text: Column | str) -> Column:
-    """Text to a wall-clock timestamp; null stays null and unreadable text raises (ANSI)."""
-    return F.to_timestamp_ntz(_c(text))
+    """Text of the form YYYY-MM-DD HH:MM:SS[.ffffff] to a wall-clock timestamp; null for text that
+    has another form or names an impossible date or time."""
+    return F.when(F.rlike(_c(text), F.lit(TIME_FORM)), _c(text)).try_cast("timestamp_ntz")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one wall-clock time to another, exact to the microsecond, in any session zone."""
+    return (_c(end) - _c(start)).cast("interval second").cast("decimal(20,6)")
 
 
 def extract_date(ts: Column | str) -> Column:

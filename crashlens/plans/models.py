@@ -8,12 +8,13 @@ held-out rows.  Model fitting uses MLlib; estimator seeds are always passed expl
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import PCA
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +63,13 @@ def prepare_model_rows(df: DataFrame, fraction: float, seed: int = SEED, label_d
 # ----------------------------------------------------------------------------- random forest
 
 
+def forest_classifier(seed: int = SEED) -> RandomForestClassifier:
+    return RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=20, maxDepth=5,
+                                  maxBins=32, impurity="gini", seed=seed)
+
+
 def forest_pipeline(schema, seed: int = SEED) -> Pipeline:
-    stages = typed_feature_stages(schema, exclude={KEY, LABEL})
-    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=20, maxDepth=5,
-                                    maxBins=32, impurity="gini", seed=seed)
-    return Pipeline(stages=stages + [forest])
+    return Pipeline(stages=typed_feature_stages(schema, exclude={KEY, LABEL}) + [forest_classifier(seed)])
 
 
 def forest_severity_model(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = SEED) -> DataFrame:
@@ -137,6 +140,29 @@ def gbt_severity_model(spark: SparkSession, tables_dir: str, max_iter: int = 100
     return _test_errors(model, rows.test)
 
 
+def _prefix_errors(gbt: GBTRegressionModel, rows: DataFrame, start: float) -> list[float | None]:
+    """The root mean squared error of predicting ``start``, then that of the first 1, 2, ... trees.
+
+    The model adds each row's trees up one by one, so all prefixes are measured in one pass.
+    """
+    first = rows.agg(F.sqrt(F.avg((F.col(LABEL) - start) ** 2))).first()[0]
+    if first is None:
+        return [None] * (gbt.getNumTrees + 1)
+    return [first, *map(math.sqrt, gbt.evaluateEachIteration(rows, "squared"))]
+
+
+def gbt_learning_curve(spark: SparkSession, tables_dir: str, max_iter: int = 100, fraction: float = 0.5,
+                       seed: int = SEED) -> DataFrame:
+    """The boosted-tree model's training and test error after each tree; 0 trees predict the mean."""
+    model, rows = fit_gbt(spark, tables_dir, max_iter, fraction, seed)
+    assembler, gbt = model.stages
+    train, test = (assembler.transform(part).select(LABEL, "features") for part in (rows.train, rows.test))
+    mean = train.agg(F.avg(LABEL)).first()[0]
+    curve = zip(_prefix_errors(gbt, train, mean), _prefix_errors(gbt, test, mean), strict=True)
+    return spark.createDataFrame([(trees, *errors) for trees, errors in enumerate(curve)],
+                                 "trees int, train_rmse double, test_rmse double")
+
+
 def severity_scoring(spark: SparkSession, tables_dir: str, max_iter: int = 100, fraction: float = 0.5,
                      seed: int = SEED) -> DataFrame:
     """Score every record whose nine features are present with the fitted boosted-tree model."""

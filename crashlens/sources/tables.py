@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crashlens.schema import RAW_SCHEMA
+from crashlens.sources.sinks import CSV_FORMAT
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,3 +48,17 @@ def csv_scan(
         zoned = [f.name for f in found.schema if isinstance(f.dataType, T.TimestampType)]
         return found.withColumns({name: found[name].cast("timestamp_ntz") for name in zoned})
     return reader.schema(schema).csv(path)
+
+
+def exported_csv_scan(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Read the files that ``sinks.csv_sink`` wrote, with every value as it was.
+
+    The reader takes any text equal to its null mark for null. An empty field gives that mark, and as it
+    is drawn anew for each call, no stored text equals it; a pair of quotes stays an empty text. Headers
+    that don't name the schema's columns in order raise an error.
+    """
+    return (
+        spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", "true").option("enforceSchema", "false")
+        .option("mode", "FAILFAST").option("nullValue", uuid.uuid4().hex).option("positiveInf", "Infinity")
+        .option("negativeInf", "-Infinity").csv(path)
+    )
