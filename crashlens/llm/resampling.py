@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.ordering import POSITION, with_global_position
-from crashlens.session import fresh_folder, releasing_scratch, scratch_folder
+from crashlens.session import releasing_scratch, scratch_folder
 
 from .arrays import bounded, column, starts_of, sum_runs, utf8
 
@@ -174,7 +174,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     draw = F.conv(F.left(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256), F.lit(8)), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296.0)))
-    path = fresh_folder(spark, "resampled")
+    path = scratch_folder(spark, "resampled")
     with releasing_scratch(spark):
         weights = scratch_folder(spark, "weights")
         rows.mapInArrow(_weigher(features, gains, "text"), f"id {rows.schema['id'].dataType.simpleString()}, n_words long, n_features long, weight long").write.parquet(weights)

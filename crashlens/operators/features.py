@@ -4,32 +4,35 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.operators.ordering import POSITION, with_global_position
+
 
 def string_index_table(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column and non-null value: index 0 for the most frequent value, then by count
     descending and value ascending (the order ``StringIndexer`` uses), with the count n.
 
-    Counting happens map-side per (column, value); the ranking window sees one row per distinct
-    value of a column.
+    Values are counted map-side, and the counted values are numbered over many tasks, so a column's
+    vocabulary may have any size.
     """
     longer = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value").where(F.col("value").isNotNull())
     counts = longer.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("index"), "n")
+    ranked = with_global_position(counts, ["column_name", F.desc("n"), "value"])
+    # One row per column: where its values begin.
+    first = F.broadcast(ranked.groupBy("column_name").agg(F.min(POSITION).alias("_first")))
+    return ranked.join(first, "column_name").select("column_name", "value", (F.col(POSITION) - F.col("_first")).cast("int").alias("index"), "n")
 
 
 def one_hot_table(index_table: DataFrame) -> DataFrame:
     """Width k - 1 per column; index i < k - 1 sets position i, the last index sets none."""
-    k = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
-    with_k = index_table.withColumn("_k", k)
-    return with_k.select(
-        "column_name", "value", "index", (F.col("_k") - 1).cast("int").alias("width"),
-        F.when(F.col("index") < F.col("_k") - 1, F.col("index")).cast("int").alias("position"),
+    last = F.broadcast(index_table.groupBy("column_name").agg(F.max("index").alias("_last")))  # one row per column
+    return index_table.join(last, "column_name").select(
+        "column_name", "value", "index", F.col("_last").alias("width"),
+        F.when(F.col("index") < F.col("_last"), F.col("index")).alias("position"),
     )
 
 

@@ -33,7 +33,8 @@ from crashlens.operators.sampling import bernoulli_sample, train_test_split
 from crashlens.plans.cleaning import time_features
 from crashlens.plans.common import RECORDS, records
 from crashlens.schema import INDEXED_STRING_COLUMNS, KEY, LABEL, REGRESSION_FEATURES
-from crashlens.session import path_version
+from crashlens.session import path_version, scratch_folder
+from crashlens.sources.sinks import parquet_sink
 from crashlens.sources.tables import table_path
 
 SEED = 42
@@ -90,11 +91,11 @@ def typed_feature_vectors(spark: SparkSession, tables_dir: str, fraction: float
     features = Pipeline(stages=typed_feature_stages(train.schema, exclude={KEY, LABEL})).fit(train)
     both = features.transform(train.withColumn("split_set", F.lit("train"))).unionByName(
         features.transform(rows.test.withColumn("split_set", F.lit("test"))))
-    names = feature_names(both)
-    exploded = both.select(KEY, "split_set", F.inline(stored_slots("features")))
-    return exploded.where(F.col("value") != 0).select(
-        KEY, "split_set", "position",
-        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("position") + 1).alias("feature"), "value")
+    # Each street and zip code is a feature, so the names are a table of their own, not a part of the plan.
+    folder = scratch_folder(spark, "feature-names")
+    parquet_sink(spark.createDataFrame(list(enumerate(feature_names(both))), "position int, feature string"), folder)
+    slots = both.select(KEY, "split_set", F.inline(stored_slots("features"))).where(F.col("value") != 0)
+    return slots.join(spark.read.parquet(folder), "position").select(KEY, "split_set", "position", "feature", "value")
 
 
 # ----------------------------------------------------------------------------- regressors

@@ -19,6 +19,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Folders of intermediate copies made inside the current ``releasing_scratch`` block.
 _SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+# Per application and checkpoint root, the folder of copies that last as long as the application.
+_LASTING: dict[tuple[str, str], str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,15 +52,28 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for an intermediate copy, deleted when an enclosing ``releasing_scratch``
-    ends. Without one it stays, as a lazily returned result may still read it."""
-    folder = fresh_folder(spark, purpose)
+    """A fresh folder for an intermediate copy, deleted when an enclosing ``releasing_scratch`` ends.
+    Without one, a lazily returned result may still read it, so it is deleted when the application ends."""
     made = _SCRATCH.get()
-    if made is not None:
-        made.append(folder)
+    if made is None:
+        return f"{_lasting_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = fresh_folder(spark, purpose)
+    made.append(folder)
     return folder
 
 
+def _lasting_folder(spark: SparkSession) -> str:
+    """The application's own folder, which the file system deletes when the driver's JVM exits."""
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark))
+    if key not in _LASTING:
+        folder = fresh_folder(spark, "application")
+        target, system = _file_status(spark, folder)
+        system.mkdirs(target)
+        system.deleteOnExit(target)
+        _LASTING[key] = folder
+    return _LASTING[key]
+
+
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
     """Delete, at the end of the block, the intermediate copies made inside it. Results that

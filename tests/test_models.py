@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from crashlens.operators.features import stored_slots, typed_feature_stages
+from crashlens.operators.features import one_hot_table, stored_slots, string_index_table, typed_feature_stages
 from crashlens.plans import models as md
 from crashlens.schema import REGRESSION_FEATURES
 from tests.conftest import sf_dir
@@ -28,7 +28,6 @@ def test_matches_sql(spark, folder, job, sql):
 
 
 def test_index_and_one_hot_example(spark):
-    from crashlens.operators.features import one_hot_table, string_index_table
     df = spark.createDataFrame([(v,) for v in "bbaac"], "k string")
     idx = string_index_table(df, ["k"])
     got = {r["value"]: r["index"] for r in idx.collect()}
@@ -37,6 +36,15 @@ def test_index_and_one_hot_example(spark):
     assert oh == {"a": (2, 0), "b": (2, 1), "c": (2, None)}
 
 
+def test_indexes_are_numbered_over_many_tasks(spark):
+    df = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, "often").otherwise(F.col("id").cast("string")).alias("k"), F.lit("x").alias("one"), F.lit(None).cast("string").alias("none"))
+    table = string_index_table(df, ["k", "one", "none"])
+    assert "SinglePartition" not in table._jdf.queryExecution().toString()
+    got = {(r["column_name"], r["value"]): (r["index"], r["n"]) for r in table.collect()}
+    others = sorted(str(k) for k in range(60_000) if k % 3)
+    assert got == {("k", "often"): (0, 20_000), ("one", "x"): (0, 60_000)} | {("k", v): (i + 1, 1) for i, v in enumerate(others)}
+
+
 def test_pca_components_orthonormal_and_match_numpy(spark):
     d = sf_dir("0.01")
     comp = md.pca_components(spark, d).toPandas()

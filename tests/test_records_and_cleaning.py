@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +162,20 @@ def test_cleaning_leaves_no_intermediate_copies(spark):
     before = copies()
     assert clean_accidents(spark, sf_dir("0.001")).count() > 0
     assert copies() == before
+
+
+LAZY_FILL = """
+import sys
+from pyspark.sql import SparkSession
+from crashlens.plans.records import lag_fill_by_id
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", sys.argv[2]).getOrCreate())
+rows = lag_fill_by_id(spark, sys.argv[1])
+assert rows.count() == rows.count() > 0
+"""
+
+
+def test_copies_behind_lazy_results_go_when_the_application_ends(tmp_path):
+    subprocess.run([sys.executable, "-c", LAZY_FILL, sf_dir("0.001"), str(tmp_path)], check=True, timeout=300,
+                   cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert [folder for folder, _, files in os.walk(tmp_path) if any(f.endswith(".parquet") for f in files)] == []
