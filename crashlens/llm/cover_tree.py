@@ -2,7 +2,8 @@
 
 A node covers its rows within a radius of its centre. For a node of queries and a node of data this
 bounds every score between them, so the pair is skipped when the bound is below the worst k-th score
-of the query node. What is left is compared as blocks.
+of the query node. What is left is compared as blocks. Rows that lie about equally far from each other
+can't be covered by smaller nodes; they stay one leaf, as comparing them costs less than a tree.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-_LEAF = 128
+#: Rows of a leaf, and the most rows of either side that are compared at once.
+_LEAF = 2048
+#: Sums of products below this are exact in 64-bit floats, also when multiplied by a block's rows.
+_EXACT = 2.0**52 / _LEAF
+_LONG = 2**63 - 1
 
 
 @dataclass
@@ -29,41 +33,70 @@ class Node:
 
     @classmethod
     def build(cls, points: np.ndarray, rows: np.ndarray) -> Node:
-        centre = points[rows[0]]
-        far = np.linalg.norm(points[rows] - centre, axis=1)
-        node = cls(rows, centre, float(far.max()), [])
-        reach = max(node.radius / 2, float(np.median(far)))
-        if len(rows) > _LEAF and reach < node.radius:
-            left = rows
-            while len(left):
-                near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= reach
-                node.children.append(cls.build(points, left[near]))
-                left = left[~near]
+        centre = points[rows].mean(axis=0)
+        node = cls(rows, centre, float(np.linalg.norm(points[rows] - centre, axis=1).max()), [])
+        if len(rows) <= _LEAF:
+            return node
+        groups, left = [], rows
+        while len(left) and len(groups) <= 4 * len(rows) // _LEAF:
+            near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= node.radius / 2
+            groups.append(left[near])
+            left = left[~near]
+        if not len(left) and len(groups) > 1:
+            node.children = [cls.build(points, group) for group in groups]
         return node
 
 
+def _best_of_block(queries: np.ndarray, data: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best scores of each query and the rows of data that have them, ties to the first row.
+
+    own is the row of data that is the query itself, or -1. Scores are exact below 2 ** 63.
+    """
+    most = np.abs(queries).max() * np.abs(data).max() * queries.shape[1]
+    found = queries @ data.T if most < _EXACT else queries.astype(np.longdouble) @ data.T.astype(np.longdouble)
+    itself = np.flatnonzero(own >= 0)
+    found[itself, own[itself]] = -np.inf
+    if most < _EXACT and len(data) > k:
+        # Each score and row as one number: a partial selection then keeps the order of ties.
+        order = found * len(data) - np.arange(len(data))
+        rows = np.argpartition(order, len(data) - k, axis=1)[:, -k:]
+    else:
+        rows = np.argsort(-found, axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(found, rows, 1), rows
+
+
 def top_k(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k highest scores of each query and their ids, ties to the smaller id; a query doesn't find itself.
 
-    Where there are fewer rows than k, the rest has the id -1.
+    Components are whole numbers. Where there are fewer rows than k, the rest has the id -1.
     """
-    scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1, np.int64)
+    scores, ids = np.full((len(queries), k), -np.inf, np.longdouble), np.full((len(queries), k), -1, np.int64)
     if not len(queries) or not len(data):
         return scores, ids
+    order = np.argsort(data_ids, kind="stable")
+    data, data_ids = data[order], data_ids[order]
 
     def bound(q: Node, d: Node) -> float:
-        return float(q.centre @ d.centre + np.linalg.norm(q.centre) * d.radius + np.linalg.norm(d.centre) * q.radius + q.radius * d.radius) + 1e-6
-
-    def compare(q: Node, d: Node) -> None:
-        found = queries[q.rows] @ data[d.rows].T
-        found[query_ids[q.rows][:, None] == data_ids[d.rows]] = -np.inf
-        some = (found >= scores[q.rows, -1:]).any(axis=0)
-        both = np.concatenate([scores[q.rows], found[:, some]], axis=1)
-        names = np.concatenate([ids[q.rows], np.broadcast_to(data_ids[d.rows][some], (len(q.rows), int(some.sum())))], axis=1)
+        reach = float(q.centre @ d.centre + np.linalg.norm(q.centre) * d.radius + np.linalg.norm(d.centre) * q.radius + q.radius * d.radius)
+        return reach + 1e-6 + 1e-9 * abs(reach)
+
+    def compare(q_rows: np.ndarray, d_rows: np.ndarray) -> None:
+        at = np.minimum(np.searchsorted(data_ids[d_rows], query_ids[q_rows]), len(d_rows) - 1)
+        own = np.where(data_ids[d_rows][at] == query_ids[q_rows], at, -1)
+        found, rows = _best_of_block(queries[q_rows], data[d_rows], own, k)
+        both = np.concatenate([scores[q_rows], found], axis=1)
+        names = np.concatenate([ids[q_rows], data_ids[d_rows][rows]], axis=1)
         best = np.lexsort((names, -both), axis=1)[:, :k]
-        scores[q.rows], ids[q.rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+        scores[q_rows], ids[q_rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+
+    def blocks(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[at : at + _LEAF] for at in range(0, len(rows), _LEAF)]
 
-    pairs = [(Node.build(queries, np.arange(len(queries))), Node.build(data, np.arange(len(data))))]
+    # Rows with large components are compared apart, as few need the slower exact sums.
+    limit = (_EXACT / data.shape[1]) ** 0.5
+    split = lambda points: [rows for large in (False, True) if len(rows := np.flatnonzero((np.abs(points).max(axis=1) > limit) == large))]
+    trees = [[Node.build(points, rows) for rows in split(points)] for points in (queries, data)]
+    pairs = [(q, d) for q in trees[0] for d in trees[1]]
     while pairs:
         q, d = pairs.pop()
         if bound(q, d) < scores[q.rows, -1].min():
@@ -73,8 +106,10 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids
         elif d.children:
             pairs += sorted(((q, child) for child in d.children), key=lambda pair: bound(*pair))  # the best is taken first
         else:
-            compare(q, d)
-    ids[np.isinf(scores)] = -1
+            for q_rows in blocks(q.rows):
+                for d_rows in blocks(np.sort(d.rows)):
+                    compare(q_rows, d_rows)
+    ids[np.isneginf(scores)] = -1
     return scores, ids
 
 
@@ -82,15 +117,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     """For each row of vectors where is_query holds: its k best partners among all other rows.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product of the vectors rounded down
-    to steps of 1 / scale. Vectors that are null, empty or hold null or non-finite values take no part, nor do
-    rows without an id; only vectors of equal length are compared. Rows that repeat an id count once.
+    to steps of 1 / scale; scores beyond 64 bits count as the largest such number. Vectors that are null,
+    empty or hold null or non-finite values take no part, nor do rows without an id; only vectors of equal
+    length are compared. Of rows that repeat an id, the one with the least vector counts.
 
     Queries and data are dealt into blocks, and each pair of blocks is searched by a task of its own.
     """
-    parts = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & F.coalesce(finite, F.lit(False)))
-    rows = usable.select(F.col(id_col).cast("long").alias("id"), is_query.alias("query"), parts.cast("array<int>").alias("vector")).dropDuplicates(["id"])
+    rows = usable.select(F.col(id_col).cast("long").alias("id"), is_query.alias("query"), F.col(vector_col).alias("vector")).groupBy("id").agg(F.max("query").alias("query"), F.min("vector").alias("vector"))
     n, n_queries = usable.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
     data_blocks = max(-(-n // 65_536), min(16, -(-n // 1024)), 1)
     query_blocks = max(-(-n_queries // 16_384), 1)
@@ -103,10 +138,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     def searched(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         is_q, ids = table["query"].to_numpy(), table["id"].to_numpy()
-        points = table["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), -1)
+        points = np.floor(table["vector"].combine_chunks().flatten().to_numpy().astype(float) * scale).reshape(len(ids), -1)
         scores, found = top_k(points[is_q], ids[is_q], points[~is_q], ids[~is_q], k)
         some = found >= 0
-        return pa.table({"query_id": np.repeat(ids[is_q], k)[some.ravel()], "vec_id": found[some], "score": scores[some].astype(np.int64)})
+        return pa.table({"query_id": np.repeat(ids[is_q], k)[some.ravel()], "vec_id": found[some], "score": np.clip(scores[some], -_LONG, _LONG).astype(np.int64)})
 
     best = data.unionByName(asked).groupBy("task").applyInArrow(searched, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -66,6 +66,28 @@ def test_search_equals_comparing_all(spark):
     assert few.count() == 2 and cover_tree.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_over_clusters_equal_rows_and_large_components(monkeypatch):
+    monkeypatch.setattr(cover_tree, "_LEAF", 64)
+    draw = np.random.default_rng(6)
+    clusters = np.floor(draw.normal(size=(12, 6)).repeat(200, axis=0) * 900 + draw.normal(size=(2400, 6)) * 9)
+    equal = np.tile(clusters[:1], (700, 1))
+    large = np.floor(draw.normal(size=(9, 6)) * 2.0**30)
+    data = draw.permutation(np.concatenate([clusters, equal, large]))
+    ids = draw.permutation(len(data)) * 3
+    asked = np.flatnonzero(ids % 20 == 0)
+    scores, found = cover_tree.top_k(data[asked], ids[asked], data, ids, 20)
+    exact = data.astype(object) @ data[asked].astype(object).T
+    for n, row in enumerate(asked):
+        best = sorted((-int(exact[k, n]), int(ids[k])) for k in range(len(data)) if k != row)[:20]
+        assert [(-int(s), int(i)) for s, i in zip(scores[n], found[n])] == best
+
+
+def test_search_takes_any_finite_component(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(30)] + [(40, [1e9, 0.5]), (60, [1e300, -1e300]), (61, [3e38, 3e38])]
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in cover_tree.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=2).collect()}
+    assert got[20, 1] == (60, 2**63 - 1) and got[40, 1] == (60, 2**63 - 1) and len(got) == 8
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(201, 200), (202, 201), (200, 202), (300, 300)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
