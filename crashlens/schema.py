@@ -118,6 +118,11 @@ TRANSFORMED_COLUMNS: list[str] = (
 # Weather measures summarised in the severity box plots.
 BOX_MEASURES: list[str] = ["Temperature_F", "Humidity_pct", "Wind_Chill_F", "Visibility_mi"]
 
+# Numeric weather readings of a report.
+WEATHER_MEASURES: list[str] = [
+    "Temperature_F", "Wind_Chill_F", "Humidity_pct", "Pressure_in", "Visibility_mi", "Wind_Speed_mph", "Precipitation_in",
+]
+
 # The nine regression features, in vector order.
 REGRESSION_FEATURES: list[str] = [
     "Start_Lat", "Start_Lng", "Temperature_F", "Wind_Chill_F", "Visibility_mi",
