@@ -264,12 +264,26 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
+def _with_text_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """docs with _key, a number for each text: the id, but for ids that stand at several texts, where only one text keeps it."""
+    texts = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.min(F.xxhash64(text_col)).alias("_first"), F.max(F.xxhash64(text_col)).alias("_last"))
+    clashing = saved(texts.where("_first != _last").select("_id", "_first"), "clashing-ids")
+    own = F.xxhash64(F.col(id_col), F.col(text_col))
+    return docs.join(clashing, docs[id_col] == clashing["_id"], "left").withColumn(
+        "_key", F.when(F.col("_first") != F.xxhash64(text_col), own).otherwise(F.col(id_col).cast("long"))).drop("_id", "_first")
+
+
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs with one row for each group of near duplicates, that of the least id; all columns stay.
+    """docs with one row for each group of near duplicates; all columns stay.
 
-    Rows without an id stay. Of rows that repeat an id, one stays.
+    It is the row of the least id. Rows without an id stay. Of rows that repeat an id and text, one stays;
+    different texts with the same id are different documents.
     """
-    found = group_near_duplicates(docs, size, percent, id_col, text_col)
-    gone = saved(found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_gone")).distinct(), "near-duplicates")
-    kept = docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+    names = docs.columns
+    # Columns get plain names meanwhile, so that none clashes with an inner one.
+    keyed = _with_text_keys(docs.toDF(*(f"column{k}" for k in range(len(names)))), f"column{names.index(id_col)}", text := f"column{names.index(text_col)}")
+    found = group_near_duplicates(keyed, size, percent, "_key", text)
+    gone = saved(found.where("component_id != _key").select(F.col("_key").alias("_gone")).distinct(), "near-duplicates")
+    kept = keyed.join(gone, keyed["_key"] == gone["_gone"], "left_anti")
+    kept = kept.where("_key is not null").dropDuplicates(["_key"]).unionByName(keyed.where("_key is null"))
+    return kept.drop("_key").toDF(*names)

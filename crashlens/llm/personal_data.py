@@ -147,9 +147,14 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, text_col: str =
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """docs with each span of personal data replaced by its kind in angle brackets; all columns stay."""
+    """docs with each span of personal data replaced by its kind in angle brackets; all columns stay.
+
+    Null and empty texts stay as they are.
+    """
     names = docs.columns
-    found = find_personal_data(docs, text_col=text_col)
+    # Columns get plain names meanwhile, so that none clashes with an inner one.
+    plain, text_col = docs.toDF(*(f"column{k}" for k in range(len(names)))), f"column{names.index(text_col)}"
+    found = find_personal_data(plain, text_col=text_col)
     text = F.col(text_col)
     order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
@@ -161,4 +166,4 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     clean = F.aggregate(order, begin, step, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(text)).select(*names)
+    return found.withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(text)).select(*plain.columns).toDF(*names)

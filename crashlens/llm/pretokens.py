@@ -10,8 +10,9 @@ and from task to task where Spark keeps its Python workers.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +164,13 @@ class PretokenEncoder:
         return ids, n_ids
 
 
-@lru_cache(maxsize=2)
 def shared_encoder(tokenizer_json: str) -> PretokenEncoder:
-    """This process's encoder for a tokenizer file, with the words it remembers."""
-    return PretokenEncoder(tokenizer_json)
+    """This process's encoder for a tokenizer file, with the words it remembers.
+
+    Each task brings its own copy of this function, as executors need not have the package. What they
+    share is an entry in the list of modules, which lasts as long as the process.
+    """
+    kept = sys.modules.setdefault("crashlens_encoders", ModuleType("crashlens_encoders")).__dict__
+    if tokenizer_json not in kept:
+        kept[tokenizer_json] = PretokenEncoder(tokenizer_json)
+    return kept[tokenizer_json]

@@ -214,3 +214,20 @@ def test_quality_is_learned_without_bad_examples(spark, no_docs):
     assert {r["doc_id"] for r in quality.keep_good(docs, model).collect()} >= {k for k in range(500) if got[k]["score"] >= 0.5}
     assert quality.train(docs, labels.limit(0)) is None and quality.score(docs, None).agg(F.max("score")).first()[0] == 0.5
     assert quality.score(no_docs, model).count() == 0
+
+
+def test_different_texts_with_one_id_are_different_documents(spark):
+    draw = random.Random(8)
+    long = [" ".join(draw.choice("abcdefgh") * draw.randint(1, 9) for _ in range(80)) for _ in range(4)]
+    rows = [(1, long[0]), (1, long[1]), (1, long[1]), (1, None), (2, long[1] + " end"), (3, long[2]), (3, long[3]), (4, long[3]), (None, long[0]), (None, long[0])]
+    docs = spark.createDataFrame([(*r, "x", 0) for r in rows], "doc_id long, text string, _key string, column0 int").repartition(3)
+    kept = near_duplicates.keep_one_of_each(docs)
+    texts = Counter((r["doc_id"] is None, (r["text"] or "").removesuffix(" end")) for r in kept.collect())
+    assert kept.columns == docs.columns and texts == Counter([*((False, t) for t in ("", *long)), (True, long[0]), (True, long[0])])
+
+
+def test_redaction_keeps_columns_with_inner_names(spark):
+    docs = spark.createDataFrame([(1, "a@b.example", "x", "y", "z"), (2, None, "x", "y", "z"), (3, "", "x", "y", "z")], "doc_id long, text string, _email string, _base string, _spans string")
+    got = personal_data.redact(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(1, "<email>", "x", "y", "z"), (2, None, "x", "y", "z"), (3, "", "x", "y", "z")]
