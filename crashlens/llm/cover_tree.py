@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of a leaf, and the most rows of either side that are compared at once.
+#: Rows of a leaf of the data, and the most rows of either side that are compared at once.
 _LEAF = 2048
+#: Rows of a leaf of the queries: small, as one bound has to hold for all of them.
+_QUERY_LEAF = 64
 #: Sums of products below this are exact in 64-bit floats, also when multiplied by a block's rows.
 _EXACT = 2.0**52 / _LEAF
 _LONG = 2**63 - 1
@@ -32,18 +34,18 @@ class Node:
     children: list[Node]
 
     @classmethod
-    def build(cls, points: np.ndarray, rows: np.ndarray) -> Node:
+    def build(cls, points: np.ndarray, rows: np.ndarray, leaf: int) -> Node:
         centre = points[rows].mean(axis=0)
         node = cls(rows, centre, float(np.linalg.norm(points[rows] - centre, axis=1).max()), [])
-        if len(rows) <= _LEAF:
+        if len(rows) <= leaf:
             return node
         groups, left = [], rows
-        while len(left) and len(groups) <= 4 * len(rows) // _LEAF:
+        while len(left) and len(groups) <= 4 * len(rows) // leaf:
             near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= node.radius / 2
             groups.append(left[near])
             left = left[~near]
         if not len(left) and len(groups) > 1:
-            node.children = [cls.build(points, group) for group in groups]
+            node.children = [cls.build(points, group, leaf) for group in groups]
         return node
 
 
@@ -95,7 +97,7 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids
     # Rows with large components are compared apart, as few need the slower exact sums.
     limit = (_EXACT / data.shape[1]) ** 0.5
     split = lambda points: [rows for large in (False, True) if len(rows := np.flatnonzero((np.abs(points).max(axis=1) > limit) == large))]
-    trees = [[Node.build(points, rows) for rows in split(points)] for points in (queries, data)]
+    trees = [[Node.build(points, rows, leaf) for rows in split(points)] for points, leaf in ((queries, _QUERY_LEAF), (data, _LEAF))]
     pairs = [(q, d) for q in trees[0] for d in trees[1]]
     while pairs:
         q, d = pairs.pop()
