@@ -132,26 +132,25 @@ def test_stream_clean_starts_with_no_or_one_kept_report(spark):
 
 def test_buckets_split_as_rows_multiply(spark):
     from crashlens.streaming.cleaning import cleaned_view, current_layout, update_cleaned
-    reports = spark.read.parquet(os.path.join(_dir("sf0.01"), "accident_reports.parquet"))
-    reports = reports.where("Weather_Timestamp is not null and End_Lat is not null")
+    reports = spark.read.parquet(os.path.join(_dir("sf0.001"), "accident_reports.parquet"))
     state, order = tempfile.mkdtemp(prefix="clean-") + "/state", F.pmod(F.xxhash64("ID"), F.lit(1000))
     first = reports.limit(1).persist()
     others = reports.join(first.select("ID"), "ID", "left_anti").select(*reports.columns)
-    last = others.where(order == 999).orderBy("ID").limit(1).persist()
-    batches = [first, others.where(order < 30), others.where((order >= 30) & (order < 999)), last]
+    last = others.where(order >= 990).orderBy("ID").limit(1).persist()
+    batches = [first, others.where(order < 30), others.where((order >= 30) & (order < 990)), last]
     layouts = []
     for k, batch in enumerate(batches):
         if k == 3:
             files = {f: os.stat(f).st_mtime_ns for f in _data_files(f"{layouts[-1].root}/filled")}
         for _ in range(2 if k == 2 else 1):  # a replayed batch replaces itself
-            update_cleaned(batch, k, state, bucket_rows=200)
+            update_cleaned(batch, k, state, bucket_rows=40)
         layouts.append(current_layout(spark, state))
     assert layouts[0] == layouts[1] != layouts[2] and layouts[0].prefix_len < layouts[2].prefix_len and layouts[3] == layouts[2]
     after = {f: os.stat(f).st_mtime_ns for f in _data_files(f"{layouts[-1].root}/filled")}
     buckets = lambda found: {os.path.dirname(f) for f in found}
     touched = buckets(f for f in files if after.get(f) != files[f])
     assert 0 < len(touched) <= 3 < len(buckets(files)) // 2
-    seen = first.unionByName(others.where(order < 999)).unionByName(last)
+    seen = first.unionByName(others.where(order < 990)).unionByName(last)
     assert _bag(cleaned_view(spark, state)) == _bag(clean_rows(seen))
 
 
