@@ -1,7 +1,5 @@
 """Document operators against plain Python on small tables with odd rows."""
 
-import hashlib
-import os
 import random
 import re
 import zlib
