@@ -7,7 +7,6 @@ it (a laptop or a test) gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
