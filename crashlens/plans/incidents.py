@@ -1,4 +1,4 @@
-"""Jobs on accidents as incidents that last: follow-up crashes and how many are in progress at once."""
+"""Jobs on accidents as incidents in place and time: follow-up crashes, how many are in progress at once, and hotspots."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.timeparts import month_start, seconds_between
+from crashlens.operators.hotspots import density_clusters
 from crashlens.operators.nearby import started_near_ongoing
-from crashlens.plans.common import reports
+from crashlens.plans.common import records, reports
 from crashlens.schema import KEY
 
 
@@ -87,3 +88,31 @@ running AS (
 SELECT State, CAST(month AS DATE) AS month_start, n AS peak, CAST(t AS TIMESTAMP) AS peak_time, accident_hours
 FROM peaks JOIN hours USING (State, month) WHERE k = 1
 """
+
+
+def accident_hotspots(spark: SparkSession, tables_dir: str, radius_mi: float = 2.0, min_records: int = 10) -> DataFrame:
+    """Accidents in hotspots, groups of any shape in which accidents lie densely together, one row each.
+
+    A hotspot is named by the least ID of its core accidents, which have ``min_records`` within ``radius_mi``.
+    """
+    one_each = records(spark, tables_dir).select(KEY, "Start_Lat", "Start_Lng").dropDuplicates([KEY])
+    return density_clusters(one_each, radius_mi, min_records).withColumnRenamed("cluster", "hotspot_ID")
+
+
+ACCIDENT_HOTSPOTS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT DISTINCT ON (ID) ID, Start_Lat AS lat, Start_Lng AS lng FROM accident_records WHERE NOT isnan(Start_Lat) AND NOT isnan(Start_Lng)
+), near AS MATERIALIZED (
+  SELECT a.ID AS a, b.ID AS b FROM r a JOIN r b ON abs(a.lat - b.lat) < 2 / 69.0 AND 2 * 3958.8 * asin(least(1, sqrt(
+    pow(sin(radians(b.lat - a.lat) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lng - a.lng) / 2), 2)))) <= 2
+), core AS MATERIALIZED (SELECT a AS ID FROM near GROUP BY a HAVING count(*) >= 10),
+reached AS (
+  SELECT ID, ID AS start FROM core
+  UNION
+  SELECT b, start FROM reached JOIN near ON a = reached.ID WHERE b IN (SELECT ID FROM core)
+), spots AS (SELECT ID, min(start) AS hotspot_ID FROM reached GROUP BY ID)
+SELECT ID, hotspot_ID, true AS is_core FROM spots
+UNION ALL
+SELECT b, min(hotspot_ID), false FROM near JOIN spots ON a = spots.ID WHERE b NOT IN (SELECT ID FROM core) GROUP BY b
+"""

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Folders of intermediate copies made inside the current ``releasing_scratch`` block.
@@ -108,3 +108,10 @@ def path_version(spark: SparkSession, path: str) -> tuple[int, int]:
     """Size in bytes and time of the last change of a file or folder."""
     target, system = _file_status(spark, path)
     return system.getContentSummary(target).getLength(), system.getFileStatus(target).getModificationTime()
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: later steps don't depend on its making."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

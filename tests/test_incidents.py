@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from crashlens.operators.hotspots import density_clusters
 from crashlens.operators.nearby import started_near_ongoing
 from crashlens.plans import incidents
 from tests.oracle import assert_matches, duck
@@ -52,3 +53,54 @@ def test_secondary_accidents_match_sql(spark, radius):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     sql = incidents.SECONDARY_ACCIDENTS_SQL.replace("distance_mi <= 2", f"distance_mi <= {radius}")
     assert_matches(incidents.secondary_accidents(spark, tables, radius), duck(tables), sql)
+
+
+def plain_clusters(rows, radius, least):
+    """Clusters by comparing all pairs."""
+    near = {a[0]: [b[0] for b in rows if miles(a[1:], b[1:]) <= radius] for a in rows}
+    core = {k for k, found in near.items() if len(found) >= least}
+    name = {}
+    for start in sorted(core):
+        reached = [start] if start not in name else []
+        while reached:
+            one = reached.pop()
+            if one not in name:
+                name[one] = start
+                reached += [b for b in near[one] if b in core]
+    edge = {k: min(name[b] for b in found if b in core) for k, found in near.items() if k not in core and core & set(found)}
+    return {(k, v, True) for k, v in name.items()} | {(k, v, False) for k, v in edge.items()}
+
+
+def made_up_places():
+    """Rings, lines, clumps and single points, also across the date line and a pole, with many at one place."""
+    draw, places = random.Random(9), [(40.0, -100.0)] * 40
+    for k in range(150):
+        turn = 2 * math.pi * k / 150
+        places.append((30 + 0.1 * math.sin(turn), -90 + 0.1 * math.cos(turn)))
+        places.append((30 + 0.16 * math.sin(turn), -90 + 0.16 * math.cos(turn)))
+        places.append((10 + 0.005 * k * draw.random(), (179.8 + 0.004 * k + 180) % 360 - 180))
+        places.append((89.99 - 0.1 * draw.random(), draw.uniform(-180, 180)))
+        places.append((40 + draw.gauss(0, 0.03), -100 + draw.gauss(0, 0.03)))
+    return [(f"A-{k}", *place) for k, place in enumerate(draw.sample(places, len(places)))]
+
+
+@pytest.mark.parametrize("radius, least, key_rows, box_pairs", [(0.8, 4, 50_000, 10_000), (2.0, 10, 20, 4), (4.1, 12, 20, 1), (300.0, 5, 50_000, 1)])
+def test_hotspots_equal_all_pairs(spark, radius, least, key_rows, box_pairs):
+    rows = made_up_places()
+    events = spark.createDataFrame([*rows, ("A-nan", math.nan, 0.0), ("A-null", None, 0.0)], "ID string, Start_Lat double, Start_Lng double")
+    got = [tuple(r) for r in density_clusters(events, radius, least, key_rows=key_rows, box_pairs=box_pairs).collect()]
+    assert len(got) == len(set(got)) > 100
+    assert set(got) == plain_clusters(rows, radius, least)
+
+
+def test_no_events_give_no_hotspots(spark):
+    assert density_clusters(spark.createDataFrame([], "ID string, Start_Lat double, Start_Lng double"), 2.0, 10).count() == 0
+    with pytest.raises(ValueError):
+        density_clusters(spark.createDataFrame([("A", 1.0, 1.0)], "ID string, Start_Lat double, Start_Lng double"), 0.0, 10)
+
+
+@pytest.mark.parametrize("radius, least", [(2, 10), (40, 4)])
+def test_accident_hotspots_match_sql(spark, radius, least):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sql = incidents.ACCIDENT_HOTSPOTS_SQL.replace("<= 2\n", f"<= {radius}\n").replace("< 2 / 69.0", f"< {radius} / 69.0").replace(">= 10", f">= {least}")
+    assert_matches(incidents.accident_hotspots(spark, tables, radius, least), duck(tables), sql)
