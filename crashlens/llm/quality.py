@@ -3,7 +3,7 @@
 No document has to be known as bad. The unlabelled texts are a mixture of good and bad ones, and
 the share of good ones is estimated, so their loss minus that of the trusted documents is the loss
 on bad text. Where that estimate falls below zero, the fit has begun to learn the trusted documents
-by heart, and the step is turned back (the non-negative risk). Last, the scores are calibrated.
+by heart, and the step is turned back (the non-negative risk).
 
 Only numbers taken from the text are looked at: shares of kinds of characters, repeated words and
 lines, and word lengths.
@@ -65,8 +65,6 @@ class QualityModel:
 
     cuts: np.ndarray
     weights: np.ndarray
-    slope: float = 1.0
-    shift: float = 0.0
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         steps = [features[:, k, None] > self.cuts[k] for k in range(features.shape[1])]
@@ -74,7 +72,7 @@ class QualityModel:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         margin = self.inputs(features) @ self.weights
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
 def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.03, decay: float = 1e-3) -> QualityModel:
@@ -96,49 +94,52 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     return model
 
 
-def _calibrate(model: QualityModel, features: np.ndarray, labels: np.ndarray) -> None:
-    """Fit slope and shift so that a score is the share of good documents among its like."""
-    margin = model.inputs(features) @ model.weights
-    x, w = np.column_stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        h = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-3 * np.eye(2)
-        w = w - np.linalg.solve(h, x.T @ (p - labels) + 1e-3 * (w - [1.0, 0.0]))
-    model.slope, model.shift = max(float(w[0]), 1e-3), float(w[1])
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among the unlabelled ones.
+
+    A first classifier tells trusted from unlabelled rows. Above a high enough score nearly all unlabelled
+    rows are good, so there they are as much rarer than trusted ones as good documents are among all. The
+    score taken is the one where that ratio plus its sampling error is least, on rows not used for the fit.
+    """
+    if min(len(good), len(unlabelled)) < 2:
+        return 0.5
+    found = []
+    for fold in (0, 1):
+        first = fit_positive_unlabelled(good[fold::2], unlabelled[fold::2], 0.5)
+        p, u = (np.sort(first.inputs(rows[1 - fold :: 2]) @ first.weights) for rows in (good, unlabelled))
+        above_p, above_u = 1 - np.arange(len(p)) / len(p), 1 - np.searchsorted(u, p) / len(u)
+        error = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (p, u))  # holds with 95 % confidence
+        best = np.argmin((above_u + error) / above_p)
+        found.append(min(1.0, above_u[best] / above_p[best]))
+    return float(np.mean(found))
 
 
 def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sample_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel | None:
-    """Learn from labels (quality 1 is trusted) and docs, using only ids for which allowed holds.
+    """Learn from docs and the good ones among them (quality 1 in labels), using only ids for which allowed holds.
 
-    The class prior comes from all labels. At most about sample_rows labelled documents and as many
-    without regard to labels are read for the fit; which ones depends on their ids alone. Rows with
-    null ids or labels are not used. Without any good document there is no model.
+    Other labels are not looked at. At most about sample_rows good documents and as many without regard
+    to labels are read for the fit; which ones depends on their ids alone. Rows with null ids are not
+    used. Without any good document there is no model.
     """
     allowed = F.lit(True) if allowed is None else allowed
-    known = labels.select(id_col, "quality").where(F.col("quality").isin(0, 1) & allowed).groupBy(id_col).agg(F.max("quality").alias("quality"))
-    n, prior = known.agg(F.count("*"), F.avg("quality")).first()
-    if not prior:
-        return None
-    total = docs.select(id_col).count()
-    draw = lambda salt, share: F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))
+    trusted = labels.where((F.col("quality") == 1) & allowed).select(id_col).distinct()
+    total, n = docs.select(id_col).count(), trusted.count()
+    draw = lambda salt, rows: F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(rows, 1)))
     texts = docs.select(id_col, text_col).where(allowed)
-    labelled = texts.join(known.where(draw("labelled", sample_rows / n)), id_col).select(text_col, "quality")
-    mixed = texts.where(draw("mixed", sample_rows / max(total, 1))).select(text_col, F.lit(-1).alias("quality"))
+    good = texts.join(trusted.where(draw("labelled", n)), id_col).select(text_col, F.lit(1).alias("good"))
+    mixed = texts.where(draw("mixed", total)).select(text_col, F.lit(0).alias("good"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text_col):
             rows = text_features(column(batch, text_col)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([column(batch, "quality").cast(pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], ["quality", "features"])
+            yield pa.RecordBatch.from_arrays([column(batch, "good"), pa.array([r.tobytes() for r in rows], pa.binary())], ["good", "features"])
 
-    rows = labelled.unionByName(mixed).mapInArrow(described, "quality int, features binary").collect()
-    rows.sort()
-    marks = np.array([r[0] for r in rows])
-    features = np.frombuffer(b"".join(bytes(r[1]) for r in rows), np.float32).reshape(len(rows), -1).astype(float)
-    if not (marks == 1).any():
+    rows = sorted((r[0], bytes(r[1])) for r in good.unionByName(mixed).mapInArrow(described, "good int, features binary").collect())
+    trusted_rows, mixed_rows = (np.array([np.frombuffer(f, np.float32) for mark, f in rows if mark == wanted], float) for wanted in (1, 0))
+    if not len(trusted_rows):
         return None
-    model = fit_positive_unlabelled(features[marks == 1], features[marks < 0] if (marks < 0).any() else features, float(prior))
-    _calibrate(model, features[marks >= 0], marks[marks >= 0])
-    return model
+    mixed_rows = mixed_rows if len(mixed_rows) else trusted_rows
+    return fit_positive_unlabelled(trusted_rows, mixed_rows, estimate_prior(trusted_rows, mixed_rows))
 
 
 def score(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -204,16 +204,25 @@ def test_quality_is_learned_without_bad_examples(spark, no_docs):
     good = [" ".join(word() for _ in range(draw.randint(30, 90))) + "." for _ in range(500)]
     bad = [" ".join(word().upper() + "!!" for _ in range(draw.randint(30, 90))) for _ in range(120)]
     docs = spark.createDataFrame([*enumerate(good + bad), (999, None), (None, "x")], "doc_id long, text string")
-    labels = spark.createDataFrame([(k, 1) for k in range(250)] + [(k, 0) for k in range(500, 560)] + [(None, 1), (3, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(k, 1) for k in range(250)] + [(None, 1), (3, None)], "doc_id long, quality int")
     model = quality.train(docs, labels)
     got = by_id(quality.score(docs, model))
-    right = [got[k]["score"] >= 0.7 for k in range(250, 500)] + [got[k]["score"] < 0.7 for k in range(560, 620)]
+    right = [got[k]["score"] >= 0.7 for k in range(250, 500)] + [got[k]["score"] < 0.7 for k in range(500, 620)]
     assert np.mean(right) > 0.97
     assert {r["doc_id"] for r in quality.keep_good(docs, model).collect()} >= {k for k in range(500) if got[k]["score"] >= 0.5}
     assert quality.train(docs, labels.limit(0)) is None and quality.score(docs, None).agg(F.max("score")).first()[0] == 0.5
     assert quality.score(no_docs, model).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_class_prior_is_estimated_from_good_rows_only(share):
+    draw = np.random.default_rng(5)
+    good, bad = draw.normal(0, 1, (6000, 3)), draw.normal(2.5, 1, (3000, 3))
+    mixed = np.concatenate([good[3000 : 3000 + int(3000 * share)], bad[: int(3000 * (1 - share))]])
+    assert abs(quality.estimate_prior(good[:3000], draw.permutation(mixed)) - share) < 0.08
+    assert quality.estimate_prior(good[:1], mixed) == 0.5
+
+
 def test_different_texts_with_one_id_are_different_documents(spark):
     draw = random.Random(8)
     long = [" ".join(draw.choice("abcdefgh") * draw.randint(1, 9) for _ in range(80)) for _ in range(4)]
