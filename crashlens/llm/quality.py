@@ -126,7 +126,8 @@ def train(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sam
     total, n = docs.select(id_col).count(), trusted.count()
     draw = lambda salt, rows: F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(rows, 1)))
     texts = docs.select(id_col, text_col).where(allowed)
-    good = texts.join(trusted.where(draw("labelled", n)), id_col).select(text_col, F.lit(1).alias("good"))
+    # About sample_rows ids go to every task, so no text is shuffled.
+    good = texts.join(F.broadcast(trusted.where(draw("labelled", n))), id_col).select(text_col, F.lit(1).alias("good"))
     mixed = texts.where(draw("mixed", total)).select(text_col, F.lit(0).alias("good"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
