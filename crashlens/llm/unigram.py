@@ -22,6 +22,8 @@ from .arrays import bounded, column, gather_runs, starts_of, sum_runs
 MARKER = "▁"
 #: How much worse than the worst piece a character counts that no piece covers.
 UNKNOWN_PENALTY = 10.0
+#: Words are split side by side up to so many bytes; the search takes some 200 bytes for each.
+GROUP_BYTES = 128 << 10
 
 
 @dataclass
@@ -119,7 +121,7 @@ class UnigramModel:
         codes[~is_odd] = words.indices.to_numpy(zero_copy_only=False)
         codes[is_odd] = len(words.dictionary) + more.indices.to_numpy(zero_copy_only=False)
         distinct = [b" " + w for w in words.dictionary.cast(pa.large_binary()).to_pylist()] + more.dictionary.cast(pa.large_binary()).to_pylist()
-        ids, n_ids = self._split(distinct)
+        ids, n_ids = self._split_all(distinct)
         return gather_runs(ids, starts_of(n_ids), n_ids, codes), sum_runs(n_ids[codes], n_words)
 
     def decode(self, ids: np.ndarray, n_ids: np.ndarray) -> list[bytes]:
@@ -128,6 +130,20 @@ class UnigramModel:
         ends = np.cumsum(sum_runs(self._sizes[ids], n_ids))
         return [flat[a + 1 : b] for a, b in zip(np.concatenate([[0], ends[:-1]]).tolist(), ends.tolist(), strict=True)]
 
+    def _split_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word, split in groups of at most GROUP_BYTES, or one word where that alone has more."""
+        ends, parts, at = np.cumsum([len(w) for w in words], dtype=np.int64), [], 0
+        while at < len(words):
+            before = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + GROUP_BYTES, side="right")))
+            ids, n_ids = self._split(words[at:stop])
+            parts.append((ids.astype(np.int32), n_ids))
+            at = stop
+        if not parts:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        ids, n_ids = zip(*parts, strict=True)
+        return np.concatenate(ids), np.concatenate(n_ids)
+
     def _split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word, in which a space stands for the marker."""
         marker = MARKER.encode()
@@ -220,7 +236,7 @@ def encode_pieces(docs: DataFrame, model_file: bytes, ranks: bool = True, id_col
         model = UnigramModel(model_file, ranks)
         is_byte = np.zeros(len(model.scores), bool)
         is_byte[model.byte_ids] = True
-        for batch in bounded(batches, text_col, 2 << 20):  # a byte of text takes some 100 bytes here
+        for batch in bounded(batches, text_col, 1 << 20):  # a byte of text takes some 50 bytes here
             texts = column(batch, text_col)
             ids, n = model.encode(texts)
             same = [(t or b"") == d for t, d in zip(texts.cast(pa.large_binary()).to_pylist(), model.decode(ids, n), strict=True)]

@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -50,6 +52,17 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
+def test_many_distinct_words_are_split_in_little_memory():
+    draw = random.Random(3)
+    text = " ".join("".join(draw.choices("abcdefghij", k=7)) for _ in range(130_000))  # made up for the test
+    model = unigram.UnigramModel(tokenizer_file("piece_bpe_32k.model"))
+    tracemalloc.start()
+    ids, n = model.encode(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.decode(ids, n) == [text.encode()] and peak < 100 * len(text)
+
+
 def test_token_counts_equal_the_library(docs, no_docs, texts):
     file = tokenizer_file("byte_bpe_50k.json").decode()
     library, got = Tokenizer.from_str(file), by_id(token_counts.count_tokens(docs, file))
