@@ -135,6 +135,17 @@ def test_forest_beats_majority_only_if_there_is_something_to_learn(spark, shuffl
     assert (right > majority + 0.3) is not shuffled
 
 
+def test_wide_vectors_are_dealt_to_more_tasks(spark, monkeypatch):
+    assert md.tree_parts(240_000, 20_000) * md.TREE_PART_BYTES >= 240_000 * 20_000 * 4
+    parts, fit = [], md.RandomForestClassifier.fit
+    monkeypatch.setattr(md.RandomForestClassifier, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    monkeypatch.setattr(md, "TREE_PART_BYTES", 4000)
+    rows = md.prepare_model_rows(_made_up_records(spark), 1.0)
+    scored = md.fit_forest(rows.train).transform(rows.test)
+    right = scored.agg(F.avg((F.col("prediction") == F.col("Severity")).cast("int"))).first()[0]
+    assert parts[0] >= rows.train.count() * len(REGRESSION_FEATURES) * 4 / 4000 and right > 0.8
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_boosted_trees_beat_mean_only_if_there_is_something_to_learn(spark, shuffled):
     rows = md.prepare_model_rows(_made_up_records(spark, shuffled), 1.0, label_double=True)
