@@ -6,9 +6,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.operators.hotspots import density_clusters
-from crashlens.operators.nearby import started_near_ongoing
+from crashlens.operators.nearby import split_crowded, started_near_ongoing, touched_cells
 from crashlens.plans import incidents
 from tests.oracle import assert_matches, duck
 
@@ -48,6 +49,19 @@ def test_follow_up_accidents_equal_all_pairs(spark, radius, key_rows):
     assert started_near_ongoing(events.limit(0), radius).count() == 0
 
 
+def test_events_are_copied_to_few_cells(spark):
+    places = spark.range(2000).select((F.col("id") % 50 + 0.013 * F.col("id") % 1).alias("lat"), (F.col("id") * 0.0871 - 90).alias("lng"))
+    assert places.agg(F.avg(F.size(touched_cells(F.col("lat"), F.col("lng"), 2.0)))).first()[0] < 4
+
+
+def test_keys_are_listed_only_if_some_are_crowded(spark):
+    many, few = spark.range(1000).select((F.col("id") % 10).alias("k"), "id"), spark.range(10).select(F.col("id").alias("k"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Join" in plan(side) for side in split_crowded(many, few, ["k"], key_rows=100))
+    dealt, copied = split_crowded(many, few, ["k"], key_rows=30)
+    assert dealt.join(copied, ["k", "_part"]).count() == 1000 and copied.count() == 40
+
+
 @pytest.mark.parametrize("radius", [2, 150])
 def test_secondary_accidents_match_sql(spark, radius):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
