@@ -24,6 +24,8 @@ _AXIS = 1 << 21
 MIN_RADIUS_MI, MAX_RADIUS_MI = 0.01, 5000.0
 # Distances this close to the limit, relative to it, are never decided by boxes.
 _SLACK = 1e-6
+# How far from 1 the squared length of a place's vector may be.
+_ROUNDING = 1e-9
 # Two boxes with at most so many pairs of places are compared place by place.
 BOX_PAIRS = 10_000
 # Boxes are halved this often at most; they are a millionth of a cube then.
@@ -78,6 +80,36 @@ def _farthest(a: str, b: str) -> Column:
     return sum((span * span for span in spans[1:]), spans[0] * spans[0])
 
 
+def _touching_cubes(cubes: DataFrame, sphere: _Sphere) -> DataFrame:
+    """Pairs of cubes (cube, other) whose places may be near each other, in both directions and each with itself.
+
+    Of the 125 cubes around one, only those that the sphere's surface passes within reach of its places are looked up.
+    """
+    def layers(axis: str) -> Column:
+        """The five layers of cubes around one along an axis: squares of their gap to its places and of their ends' distance from the centre."""
+        own = F.floor((F.col(f"box.{axis}0") + 1) / sphere.side)
+        begins = F.transform(F.array(*[F.lit(k) for k in range(-2, 3)]), lambda k: F.struct(k.alias("k"), ((own + k) * sphere.side - 1).alias("low")))
+
+        def layer(begin: Column) -> Column:
+            low, high = begin["low"], begin["low"] + sphere.side
+            gap = F.greatest(low - F.col(f"box.{axis}1"), F.col(f"box.{axis}0") - high, F.lit(0.0))
+            inner, outer = F.greatest(low, -high, F.lit(0.0)), F.greatest(-low, high)
+            return F.struct(begin["k"].alias("k"), (gap * gap).alias("gap"), (inner * inner).alias("inner"), (outer * outer).alias("outer"))
+
+        return F.transform(begins, layer)
+
+    beside = cubes.select("cube", F.col("box").alias("from"), *[layers(axis).alias(f"{axis}s") for axis in _AXES])
+    for axis in _AXES:
+        beside = beside.withColumn(axis, F.explode(f"{axis}s")).drop(f"{axis}s")
+    total = lambda part: F.col("x")[part] + F.col("y")[part] + F.col("z")[part]
+    beside = beside.where((total("gap") <= sphere.maybe_near) & (total("inner") <= 1 + _ROUNDING) & (total("outer") >= 1 - _ROUNDING))
+    offset = (F.col("x.k") * F.lit(_AXIS).cast("bigint") + F.col("y.k")) * _AXIS + F.col("z.k")
+    beside = beside.select("cube", "from", (F.col("cube") + offset).alias("other")).where("cube <= other")
+    found = beside.join(cubes.select(F.col("cube").alias("other"), "box"), "other").where(_closest("from", "box") <= sphere.maybe_near)
+    found = saved(found.select("cube", "other"), "touching-cubes")
+    return found.unionByName(found.where("cube != other").select(F.col("other").alias("cube"), F.col("cube").alias("other")))
+
+
 def _lookup(many: DataFrame, few: DataFrame, keys: list[str], key_rows: int) -> DataFrame:
     """Inner join in which many rows of one key are dealt to several tasks."""
     many, few = split_crowded(many, few, keys, key_rows)
@@ -86,7 +118,9 @@ def _lookup(many: DataFrame, few: DataFrame, keys: list[str], key_rows: int) ->
 
 def _met(seekers: DataFrame, touching: DataFrame, cubes: DataFrame, places: DataFrame, sphere: _Sphere, key_rows: int) -> DataFrame:
     """What each seeker (lat_a, lng_a, cube, point) has near it: the value of a cube that lies near as a whole, else of its near places."""
-    looked = seekers.join(touching, "cube").select("lat_a", "lng_a", "point", F.col("other").alias("cube")).join(cubes, "cube")
+    # Each cube gets its neighbours' boxes first, since seekers are many and would have to be sent to every neighbour.
+    beside = touching.join(cubes.select(F.col("cube").alias("other"), "box", "value"), "other")
+    looked = seekers.join(beside, "cube").select("lat_a", "lng_a", "point", F.col("other").alias("cube"), "box", "value")
     whole = _farthest("point", "box") <= sphere.surely_near
     partly = looked.where(~whole & (_closest("point", "box") <= sphere.maybe_near)).select("lat_a", "lng_a", "cube")
     near = _lookup(places, partly, ["cube"], key_rows).where(sphere.near())
@@ -137,10 +171,7 @@ def density_clusters(events: DataFrame, radius_mi: float, min_records: int, key:
     places = places.select("*", (F.cos(a) * F.cos(b)).alias("x"), (F.cos(a) * F.sin(b)).alias("y"), F.sin(a).alias("z"))
     places = saved(places.withColumn("cube", sphere.cube()), "places")
     cubes = saved(places.groupBy("cube").agg(_box(), F.sum("value").alias("value")), "cubes")
-    offsets = F.array(*[F.lit((x * _AXIS + y) * _AXIS + z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3)])
-    beside = cubes.select("cube", F.col("box").alias("from"), F.explode(offsets).alias("offset")).withColumn("other", F.col("cube") + F.col("offset"))
-    touching = beside.join(cubes.select(F.col("cube").alias("other"), "box"), "other").where(_closest("from", "box") <= sphere.maybe_near)
-    touching = saved(touching.select("cube", "other"), "touching-cubes")
+    touching = _touching_cubes(cubes, sphere)
 
     counted = _lookup(places, cubes.select("cube", F.col("value").alias("in_cube")), ["cube"], key_rows)
     seekers = counted.where(F.col("in_cube") < min_records).select(F.col("lat").alias("lat_a"), F.col("lng").alias("lng_a"), "cube", _point_box().alias("point"))
