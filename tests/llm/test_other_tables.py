@@ -111,7 +111,7 @@ def test_pipeline_keeps_the_documents_predicted_good(spark, monkeypatch):
     tables, n = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), quality.text_features(pa.array(["x"])).shape[1]
     docs = read_table(spark, tables, "documents")
     for score in (0.6, 0.8):  # of every text
-        model = quality.QualityModel(np.zeros((n, 1)), np.zeros(1 + n, np.float32), shift=float(np.log(score / (1 - score))))
+        model = quality.QualityModel(np.zeros((n, 1)), np.eye(1, 1 + n, dtype=np.float32)[0] * np.float32(np.log(score / (1 - score))))
         monkeypatch.setattr(quality, "train", lambda *_, model=model, **__: model)
         good = queries.document_quality(spark, tables).where("predicted = 1").count()
         assert corpus_pipeline.keep_good_documents(spark, docs, tables).count() == good == (docs.count() if score > 0.7 else 0)
