@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.missing import is_missing
@@ -23,13 +23,14 @@ def station_weather_fill(spark: SparkSession, tables_dir: str, max_hours: float
     the station within ``max_hours`` has the reading.
     """
     target = output or fresh_folder(spark, "repaired-reports")
-    raw = reports(spark, tables_dir).dropDuplicates([KEY])
+    # Numbering the copies keeps one of them without carrying 46 columns through an aggregate.
+    copy = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
+    raw = reports(spark, tables_dir).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
     types = {f.name: f.dataType for f in raw.schema}
-    near = nearest_readings(raw, STATION, "Start_Time", KEY, WEATHER_MEASURES, max_hours * 3600)
-    near = near.select(STATION, "Start_Time", F.struct(*WEATHER_MEASURES).alias("_near"))
-    # Reports without a station can't match, and there may be many: they stay out of the join.
-    known = raw.where(F.col(STATION).isNotNull()).join(near, [STATION, "Start_Time"], "left").select(*raw.columns, "_near")
-    unknown = raw.where(F.col(STATION).isNull()).withColumn("_near", F.lit(None).cast(near.schema["_near"].dataType))
+    near = nearest_readings(reports(spark, tables_dir), STATION, "Start_Time", KEY, WEATHER_MEASURES, max_hours * 3600)
+    # Copies of a report get the same readings. Whole reports are shuffled once, by ID, and only the readings found are sent to them.
+    near = near.select(KEY, F.struct(*WEATHER_MEASURES).alias("_near")).dropDuplicates([KEY])
+    found = raw.join(near, KEY, "left")
 
     def fill(measure: str):
         donor = F.col("_near")[measure]
@@ -38,7 +39,7 @@ def station_weather_fill(spark: SparkSession, tables_dir: str, max_hours: float
 
     repaired = {m: F.when(is_missing(m, types[m]), F.coalesce(F.col("_near")[m]["value"], F.col(m))).otherwise(F.col(m)) for m in WEATHER_MEASURES}
     fills = F.filter(F.array(*[fill(m) for m in WEATHER_MEASURES]), lambda x: x.isNotNull()).alias("weather_fills")
-    parquet_sink(known.unionByName(unknown).select(*[repaired.get(c, F.col(c)).alias(c) for c in raw.columns], fills), target)
+    parquet_sink(found.select(*[repaired.get(c, F.col(c)).alias(c) for c in raw.columns], fills), target)
     return spark.read.parquet(target).select(KEY, F.inline("weather_fills"))
 
 

@@ -1,11 +1,13 @@
 """Odds, risk ranking, delivery scoring, repairs and the overview, against other ways to the same figures."""
 
 import os
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators.nearest_time import nearest_readings
 from crashlens.plans import incidents, models, overview, repairs, risk, scoring
 from crashlens.plans.cleaning import clean_rows, time_features
 from crashlens.schema import WEATHER_MEASURES
@@ -39,6 +41,38 @@ def test_repaired_reports_keep_what_they_had(spark, tmp_path):
             assert r[m] == expected or r[m] != r[m] and expected != expected
 
 
+def test_whole_reports_are_shuffled_once_for_repairs(spark, monkeypatch):
+    plans, sink = [], repairs.parquet_sink
+    monkeypatch.setattr(repairs, "parquet_sink", lambda df, target: plans.append(df._jdf.queryExecution().executedPlan().toString()) or sink(df, target))
+    repairs.station_weather_fill(spark, sf_dir("0.001"))
+    # The reports by ID, their readings by station and time, and what was found by ID.
+    assert plans[0].count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("spilled", [False, True])
+def test_nearest_readings_are_those_of_all_pairs(spark, spilled):
+    start, draw, far = datetime(2020, 1, 1), np.random.default_rng(5), 600
+    rows = [(f"k{i}", None if i % 50 == 0 else "often" if i % 4 else "rare", start + timedelta(seconds=int(draw.integers(0, 30_000)) // 20 * 20),
+             *(None if lost else float(v) for lost, v in zip(draw.random(2) < (0.3, 0.95), draw.integers(0, 99, 2)))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, g string, t timestamp_ntz, a double, b double").repartition(5)
+    buffers = {"spark.sql.windowExec.buffer.in.memory.threshold": "2", "spark.sql.windowExec.buffer.spill.threshold": "60"} if spilled else {}
+    try:
+        for name, value in buffers.items():
+            spark.conf.set(name, value)
+        got = {r.k: r for r in nearest_readings(df, "g", "t", "k", ["a", "b"], far).collect()}
+    finally:
+        for name in buffers:
+            spark.conf.unset(name)
+    assert set(got) == {k for k, g, _, *values in rows if g and None in values}
+    for k, g, t, *values in rows:
+        for n, m in enumerate("ab"):
+            if k in got:
+                near = [(abs((r[2] - t).total_seconds()), r[2], r[0], r[3 + n]) for r in rows if r[1] == g and r[3 + n] is not None]
+                gap, _, donor, value = min(near)
+                expected = (value, donor, gap) if values[n] is None and gap <= far else None
+                assert (got[k][m] and (got[k][m].value, got[k][m].donor, float(got[k][m].gap))) == expected
+
+
 def maximum_likelihood(x, y):
     """Coefficients and standard errors by Newton's method."""
     x, beta = np.c_[np.ones(len(x)), x], np.zeros(x.shape[1] + 1)
