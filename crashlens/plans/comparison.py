@@ -14,7 +14,7 @@ from crashlens.operators.metrics import classification_metrics, regression_metri
 from crashlens.operators.sampling import train_test_split
 from crashlens.plans.cleaning import run_cleaning, time_features
 from crashlens.plans.common import reports
-from crashlens.plans.models import SEED, forest_classifier, gbt_pipeline, pca_linear_pipeline
+from crashlens.plans.models import SEED, dealt_for_boosting, forest_classifier, gbt_pipeline, pca_linear_pipeline
 from crashlens.schema import KEY, LABEL, REGRESSION_FEATURES
 from crashlens.session import releasing_scratch, scratch_folder
 from crashlens.sources.sinks import parquet_sink
@@ -37,7 +37,8 @@ def compare_on(rows: DataFrame, max_iter: int = 100, seed: int = SEED) -> DataFr
             "gbt": gbt_pipeline(max_iter, seed),
             "pca_linear": pca_linear_pipeline(),
         }
-        models = {name: pipeline.fit(train) for name, pipeline in pipelines.items()}
+        dealt = dealt_for_boosting(train, len(REGRESSION_FEATURES))
+        models = {name: pipeline.fit(dealt if name == "gbt" else train) for name, pipeline in pipelines.items()}
     finally:
         train.unpersist()
     scored = [model.transform(test).select(F.lit(name).alias("model"), LABEL, "prediction") for name, model in models.items()]

@@ -146,6 +146,28 @@ def test_wide_vectors_are_dealt_to_more_tasks(spark, monkeypatch):
     assert parts[0] >= rows.train.count() * len(REGRESSION_FEATURES) * 4 / 4000 and right > 0.8
 
 
+def test_boosting_has_no_task_per_file(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "files", "accident_records.parquet")
+    spark.read.parquet(os.path.join(sf_dir("0.01"), "accident_records.parquet")).repartition(40).write.parquet(path)
+    parts, pipeline = [], md.gbt_pipeline
+
+    class Recorded:
+        def __init__(self, *args):
+            self.args = args
+
+        def fit(self, df):
+            parts.append(df.rdd.glom().map(len).collect())
+            return pipeline(*self.args).fit(df)
+
+    monkeypatch.setattr(md, "gbt_pipeline", Recorded)
+    md.fit_gbt(spark, os.path.dirname(path), max_iter=1)
+    monkeypatch.setattr(md, "BOOSTING_PART_ROWS", sum(parts[0]) // 2 + 1)
+    md.fit_gbt(spark, os.path.dirname(path), max_iter=2)
+    by_file, dealt = parts
+    assert sum(dealt) == sum(by_file) and len(dealt) == min(2, spark.sparkContext.defaultParallelism)
+    assert max(dealt) - min(dealt) <= len(by_file)
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_boosted_trees_beat_mean_only_if_there_is_something_to_learn(spark, shuffled):
     rows = md.prepare_model_rows(_made_up_records(spark, shuffled), 1.0, label_double=True)
