@@ -176,6 +176,7 @@ assert rows.count() == rows.count() > 0
 
 
 def test_copies_behind_lazy_results_go_when_the_application_ends(tmp_path):
-    subprocess.run([sys.executable, "-c", LAZY_FILL, sf_dir("0.001"), str(tmp_path)], check=True, timeout=300,
+    # The JVM ends after Python; it holds the pipe, so reading that to its end waits for both.
+    subprocess.run([sys.executable, "-c", LAZY_FILL, sf_dir("0.001"), str(tmp_path)], check=True, timeout=300, stdout=subprocess.PIPE,
                    cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert [folder for folder, _, files in os.walk(tmp_path) if any(f.endswith(".parquet") for f in files)] == []
